@@ -1,6 +1,7 @@
-"""Regime jobs on the benchmark index: the volatility crisis rule, its episodes,
+"""Regime jobs: the volatility crisis rule on the benchmark, its episodes,
 transitions and conditional statistics, a regime-driven allocation backtest, and a
-k-means market-state clustering.
+k-means market-state clustering, the basket feature panel with its latent embedding,
+Gaussian HMM and Markov-switching regimes, and the whole regime allocation job.
 
 The operators accept any number of series; these jobs run them on the benchmark.
 """
@@ -10,13 +11,18 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quantfold.functions.stats import SQRT_ANNUAL
+from quantfold.functions.stats import SQRT_ANNUAL, pair_count, safe_corr
 from quantfold.operators import bars as B
+from quantfold.operators import hmm, recursive, timeseries
 from quantfold.operators import regimes as R
 from quantfold.operators.bars import rows_back
+from quantfold.operators.stats import performance_geometric
+from quantfold.operators.timeseries import realized_volatility, temporal_split
+from quantfold.plans.market import pair_panel
+from quantfold.session import checkpoint_root
 from quantfold.sources.tables import read_table
 
 BENCHMARK = "MKTX"
@@ -116,3 +122,225 @@ def kmeans_regimes(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     scaled = R.mad_scale(feats, KMEANS_FEATURES, 4.0).cache()
     out = kmeans_states(scaled, KMEANS_FEATURES, k)
     return out.select("trade_date", F.col("regime").cast("int"), "distance")
+
+
+# ---------------------------------------------------------------- feature panel and hidden states
+
+PER_SYMBOL = ["log_ret_1", "log_ret_5", "log_ret_21", "mom_5", "mom_21", "vol_5", "vol_21", "vol_63",
+              "vol_ratio", "vol_z", "skew_63", "kurt_63"]
+BENCHMARK_ONLY = ["width", "position", "trend", "macd", "macd_signal", "macd_hist", "rsi", "drawdown_252",
+                  "ac_1", "ac_5"]
+
+
+def basket_closes(spark: SparkSession, root: str, basket: list[str] | None = None,
+                  benchmark: str = BENCHMARK) -> DataFrame:
+    """Daily closes of the basket plus the benchmark (every symbol when no basket is named).
+
+    The symbol filter is applied to the raw scan, so Parquet skips other symbols.
+    """
+    bars = read_table(spark, root, "price_bars")
+    if basket:
+        bars = bars.where(F.col("symbol").isin(sorted(set(basket) | {benchmark})))
+    return B.daily_closes(bars)
+
+
+def feature_panel(closes: DataFrame, benchmark: str = BENCHMARK, max_null_share: float = 0.5) -> DataFrame:
+    """Long feature panel ``(trade_date, feature, value)`` of a basket and its benchmark.
+
+    Per symbol: 12 return, volatility and moment features; for the benchmark also
+    Bollinger position and width, EMA trend, MACD, RSI, drawdown and autocorrelations;
+    and the rolling correlation of every unordered symbol pair. n symbols give
+    ``12n + 10 + n(n-1)/2`` features. A feature null on more than ``max_null_share``
+    of the calendar is dropped, then only dates on which every kept feature is present
+    remain. The feature list (bounded by the basket) is the only thing collected. The
+    panel stays long (one row per date and feature) so the feature count
+    never becomes a column count; pivot it for a small basket when a wide frame is needed.
+    """
+    closes = closes.persist()
+    rets = B.with_returns(closes)
+    per = timeseries.rolling_moments(timeseries.realized_volatility(timeseries.log_return_features(rets)))
+    long_per = (per.unpivot(["symbol", "trade_date"], PER_SYMBOL, "name", "value")
+                .select("trade_date", F.concat_ws("_", "symbol", "name").alias("feature"), "value"))
+    bench_close = closes.where(F.col("symbol") == benchmark)
+    bench_rets = rets.where(F.col("symbol") == benchmark)
+    bands = timeseries.bollinger(bench_close).select("symbol", "trade_date", "width", "position")
+    osc = recursive.trend_oscillators(bench_close).drop("symbol")
+    dd = timeseries.rolling_drawdown(bench_close).select("trade_date", "drawdown_252")
+    ac = timeseries.rolling_autocorrelation(bench_rets).select("trade_date", "ac_1", "ac_5")
+    bench = (bands.join(osc, "trade_date", "left").join(dd, "trade_date", "left")
+             .join(ac, "trade_date", "left"))
+    long_bench = (bench.unpivot(["symbol", "trade_date"], BENCHMARK_ONLY, "name", "value")
+                  .select("trade_date", F.concat_ws("_", "symbol", "name").alias("feature"), "value"))
+    pairs = pair_panel(rets)
+    frame = Window.partitionBy("symbol_a", "symbol_b").orderBy("trade_date").rowsBetween(-62, 0)
+    corr = F.when(pair_count("x", "y", frame) >= 31, safe_corr("x", "y", frame))
+    long_pairs = pairs.select("trade_date", F.concat_ws("_", F.lit("corr"), "symbol_a", "symbol_b").alias("feature"),
+                              corr.alias("value"))
+    panel = long_per.unionByName(long_bench).unionByName(long_pairs)
+    panel = panel.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
+    # The window chain runs once: the raw panel is checkpointed to the shared folder,
+    # and the sparsity and completeness passes read it back.
+    checkpoint_root(closes.sparkSession)
+    panel = panel.checkpoint()
+    n_dates = panel.select("trade_date").distinct().count()
+    kept = [r["feature"] for r in panel.groupBy("feature").agg(F.count("value").alias("_n"))
+            .where(1 - F.col("_n") / F.lit(n_dates) <= max_null_share).select("feature").collect()]
+    panel = panel.where(F.col("feature").isin(kept) & F.col("value").isNotNull())
+    full = panel.groupBy("trade_date").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == len(kept))
+    return panel.join(full.select("trade_date"), "trade_date", "left_semi")
+
+
+def regime_feature_matrix(spark: SparkSession, root: str, basket: list[str] | None = None,
+                          benchmark: str = BENCHMARK) -> DataFrame:
+    """Feature panel of the basket (every symbol by default) and the benchmark, long form."""
+    closes = basket_closes(spark, root, basket, benchmark)
+    return feature_panel(closes, benchmark).select("trade_date", "feature", "value")
+
+
+def date_split(panel: DataFrame, train: float = 0.7, val: float = 0.15) -> DataFrame:
+    """``(trade_date, split)``: first 70% of the panel's dates train, next 15% val, rest test."""
+    dates = panel.select("trade_date").distinct().withColumn("series", F.lit("panel"))
+    return temporal_split(dates, key="series", train=train, val=val).select("trade_date", "split")
+
+
+def latent_embedding(panel: DataFrame, split: DataFrame, dim: int = 8) -> DataFrame:
+    """Standardise each feature with training-date statistics, then project every date
+    onto the top ``dim`` principal axes of the training rows.
+
+    Everything stays long: feature statistics are one grouped pass; the training
+    covariance is a self-join of the panel on date summed per feature pair (F x F
+    numbers, F the feature count of the basket); its eigenvectors, a small F x dim
+    table, are broadcast and the projection is a join plus a grouped sum per date.
+    """
+    spark = panel.sparkSession
+    x = panel.join(split, "trade_date")
+    train = x.where(F.col("split") == "train")
+    stats = train.groupBy("feature").agg(F.avg("value").alias("_mu"), F.stddev_pop("value").alias("_sd"))
+    z = (x.join(F.broadcast(stats), "feature")
+         .withColumn("z", F.when(F.col("_sd") > 0, (F.col("value") - F.col("_mu")) / F.col("_sd")).otherwise(0.0))
+         .select("trade_date", "split", "feature", "z"))
+    zt = z.where(F.col("split") == "train")
+    a = zt.select("trade_date", F.col("feature").alias("fa"), F.col("z").alias("za"))
+    b = zt.select("trade_date", F.col("feature").alias("fb"), F.col("z").alias("zb"))
+    n_train = zt.select("trade_date").distinct().count()
+    cov = a.join(b, "trade_date").groupBy("fa", "fb").agg((F.sum(F.col("za") * F.col("zb")) / n_train).alias("c"))
+    cells = cov.collect()
+    names = sorted({r["fa"] for r in cells})
+    pos = {n: i for i, n in enumerate(names)}
+    m = np.zeros((len(names), len(names)))
+    for r in cells:
+        m[pos[r["fa"]], pos[r["fb"]]] = r["c"]
+    vals, vecs = np.linalg.eigh(m)
+    order = np.argsort(vals)[::-1][:dim]
+    vecs = vecs[:, order]
+    # Fix each axis' sign so the largest loading is positive, making runs comparable.
+    signs = np.sign(vecs[np.abs(vecs).argmax(axis=0), np.arange(vecs.shape[1])])
+    vecs = vecs * np.where(signs == 0, 1, signs)
+    loadings = spark.createDataFrame(
+        [(n, int(j), float(vecs[i, j])) for n, i in pos.items() for j in range(vecs.shape[1])],
+        "feature string, component int, loading double")
+    proj = (z.join(F.broadcast(loadings), "feature")
+            .groupBy("trade_date", "split", "component").agg(F.sum(F.col("z") * F.col("loading")).alias("v")))
+    return (proj.groupBy("trade_date", "split")
+                .agg(F.sort_array(F.collect_list(F.struct("component", "v"))).alias("_c"))
+                .select("trade_date", "split", F.transform("_c", lambda c: c["v"]).alias("latent")))
+
+
+def latent_window_embedding(spark: SparkSession, root: str, dim: int = 8) -> DataFrame:
+    """Eight-dimensional latent vector per date of the regime feature panel (PCA path)."""
+    panel = regime_feature_matrix(spark, root).cache()
+    out = latent_embedding(panel, date_split(panel), dim)
+    return out.select("trade_date", "split", "latent")
+
+
+def hmm_regime_detection(spark: SparkSession, root: str, k: int = 2, n_init: int = 10) -> DataFrame:
+    """Gaussian HMM per symbol on (daily log return, 21-row volatility), fitted on each
+    symbol's first 70% of dates with ``n_init`` restarts; every date gets its causal
+    regime (states ordered by mean return, 0 the lowest) and filtered probabilities."""
+    rets = B.returns(read_table(spark, root, "price_bars"))
+    feats = realized_volatility(rets, windows=(21,)).select("symbol", "trade_date", "log_ret", "vol_21")
+    feats = feats.dropna(subset=["log_ret", "vol_21"])
+    split = temporal_split(feats).cache()
+    params = hmm.fit_hmm(split.where(F.col("split") == "train"), ["log_ret", "vol_21"], k=k, n_init=n_init,
+                         signal="log_ret", key="symbol")
+    out = hmm.filter_hmm(split, params, ["log_ret", "vol_21"], key="symbol")
+    return out.select(F.col("series").alias("symbol"), "trade_date", "regime", "proba")
+
+
+def markov_switching_regimes(spark: SparkSession, root: str, k: int = 2, order: int = 0,
+                             switching_variance: bool = True) -> DataFrame:
+    """Hamilton switching-mean, switching-variance model per symbol's daily log returns,
+    with optional autoregressive terms; regimes ordered by variance (0 the calmest)."""
+    rets = B.returns(read_table(spark, root, "price_bars"))
+    out = hmm.markov_switching(rets, "log_ret", k=k, order=order, switching_variance=switching_variance,
+                               key="symbol")
+    return out.withColumnRenamed("series", "symbol")
+
+
+def soft_allocation(proba: DataFrame, allocations: DataFrame, min_confidence: float = 0.6,
+                    fallback: int = 0) -> DataFrame:
+    """Probability-weighted target mix per date; the ``fallback`` regime's mix when the
+    top probability is under ``min_confidence``. ``proba`` holds ``trade_date, proba``."""
+    x = proba.select("trade_date", "proba", F.posexplode("proba").alias("regime", "p"))
+    x = x.join(F.broadcast(allocations), "regime")
+    mixed = x.groupBy("trade_date").agg(
+        F.max("p").alias("top"),
+        *[F.sum(F.col("p") * F.col(f"t_{a}")).alias(f"m_{a}") for a in ("equity", "bond", "cash")])
+    fb = allocations.where(F.col("regime") == fallback).first()
+    out = mixed
+    for a in ("equity", "bond", "cash"):
+        out = out.withColumn(f"t_{a}", F.when(F.col("top") >= min_confidence, F.col(f"m_{a}"))
+                             .otherwise(F.lit(float(fb[f"t_{a}"]))))
+    return out.select("trade_date", "top", "t_equity", "t_bond", "t_cash")
+
+
+def regime_allocation_backtest(spark: SparkSession, root: str, k: int = 2, n_init: int = 10,
+                               cost: float = 0.001, threshold: float = 0.05, rf: float = 0.04) -> DataFrame:
+    """Whole regime job on the benchmark and the basket.
+
+    Feature panel from prices, chronological split with training-only scaling, an
+    eight-dimensional latent embedding, a Gaussian HMM fitted on the training dates,
+    causal regime probabilities for every date, a soft regime-driven equity/bond/cash
+    mix rebalanced at a 5% L1 threshold with 10 bp costs, and a strategy report (total
+    return, annualised return and volatility, Sharpe, maximum drawdown) for the test
+    dates next to buy-and-hold of the benchmark.
+    """
+    panel = regime_feature_matrix(spark, root).cache()
+    split = date_split(panel).cache()
+    latent = latent_embedding(panel, split).withColumn("series", F.lit(BENCHMARK))
+    dims = [f"l{i}" for i in range(8)]
+    for i, c in enumerate(dims):
+        latent = latent.withColumn(c, F.col("latent")[i])
+    latent = latent.cache()
+    bench = benchmark_returns(spark, root).select("trade_date", "ret", "log_ret")
+    train = latent.where(F.col("split") == "train").join(bench, "trade_date", "left")
+    params = hmm.fit_hmm(train, dims, k=k, n_init=n_init, signal="log_ret")
+    proba = hmm.filter_hmm(latent, params, dims)
+    targets = soft_allocation(proba.select("trade_date", "proba"), R.allocation_table(spark))
+    # Targets known at the close of day t are held from t + 1: the rebalance operator
+    # applies yesterday's weights to today's return.
+    test = (targets.join(split.where(F.col("split") == "test"), "trade_date")
+            .join(bench, "trade_date").withColumn("symbol", F.lit("regime_strategy")))
+    allocations = test.select("symbol", "trade_date", "ret", "t_equity", "t_bond", "t_cash")
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    cum = w.rowsBetween(Window.unboundedPreceding, 0)
+    assets = ["equity", "bond", "cash"]
+    first = F.row_number().over(w) == 1
+    l1 = sum(F.abs(F.col(f"t_{a}") - F.lag(f"t_{a}").over(w)) for a in assets)
+    x = allocations.withColumn("_first", first).withColumn("_rebal", F.col("_first") | (l1 > threshold))
+    for a in assets:
+        x = x.withColumn(f"w_{a}", F.last(F.when(F.col("_rebal"), F.col(f"t_{a}")), ignorenulls=True).over(cum))
+    turnover = F.coalesce(sum(F.abs(F.col(f"w_{a}") - F.lag(f"w_{a}").over(w)) for a in assets), F.lit(0.0))
+    x = x.withColumn("turnover", F.when(F.col("_first"), 0.0).otherwise(turnover))
+    held = {a: F.when(F.col("_first"), F.col(f"w_{a}")).otherwise(F.lag(f"w_{a}").over(w)) for a in assets}
+    eq_ret = F.when(F.col("_first"), 0.0).otherwise(F.col("ret"))
+    x = x.withColumn("strategy_ret", held["equity"] * eq_ret + (held["bond"] + held["cash"]) * (rf / 252)
+                     - F.col("turnover") * cost)
+    strat = x.select("symbol", "trade_date", F.col("strategy_ret").alias("ret"), "turnover")
+    hold = (bench.join(split.where(F.col("split") == "test"), "trade_date")
+            .select(F.lit("buy_and_hold").alias("symbol"), "trade_date", "ret", F.lit(0.0).alias("turnover")))
+    both = strat.unionByName(hold)
+    report = performance_geometric(both.select("symbol", "trade_date", "ret"), rf)
+    costs = both.groupBy("symbol").agg(F.sum("turnover").alias("total_turnover"),
+                                       (F.sum("turnover") * cost).alias("total_cost"))
+    return report.join(costs, "symbol").withColumnRenamed("symbol", "strategy")
