@@ -113,3 +113,156 @@ SUMMARY_COLUMNS = NUMERIC + ["applicant_age"]
 
 def feature_summary(spark: SparkSession, root: str) -> DataFrame:
     return describe_columns(read_table(spark, root, "loans"), SUMMARY_COLUMNS)
+
+
+# ---------------------------------------------------------------- models and explanations
+
+MODEL_FEATURES = ["loan_amnt", "term_months", "int_rate_pct", "installment", "emp_years", "annual_inc", "dti",
+                  "delinq_2yrs", "inq_last_6mths", "open_acc", "pub_rec", "revol_bal", "revol_util_pct",
+                  "total_acc", "mort_acc", "pub_rec_bankruptcies", "fico_range_low", "amount_per_month",
+                  "grade_code", "home_ownership_code", "verification_status_code", "purpose_code"]
+
+
+def model_frame(prep: DataFrame) -> DataFrame:
+    """Training-imputed, ordinally encoded loans with a ``features`` vector and ``split``."""
+    from pyspark.ml.feature import VectorAssembler
+    numeric = [c for c in MODEL_FEATURES if not c.endswith("_code")]
+    cats = [c[:-5] for c in MODEL_FEATURES if c.endswith("_code")]
+    train = prep.where(C.train_mask())
+    medians = C.fit_medians(train, numeric)
+    modes = C.fit_modes(train, cats)
+    dictionary = C.category_dictionary(C.impute(train, {}, modes), cats)
+    enc = C.ordinal_encode(C.impute(prep, medians, modes), dictionary, cats)
+    enc = enc.withColumn("split", F.when(C.train_mask(), "train").otherwise("test"))
+    enc = enc.fillna(0.0, numeric)
+    return VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features").transform(enc)
+
+
+def fit_boosted_trees(train: DataFrame, max_iter: int = 30, max_depth: int = 4, seed: int = 42):
+    from pyspark.ml.classification import GBTClassifier
+    return GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
+                         seed=seed).fit(train)
+
+
+def _model_frame_cached(spark: SparkSession, root: str) -> DataFrame:
+    return model_frame(_prepared(spark, root)).cache()
+
+
+def tree_attributions(spark: SparkSession, root: str) -> DataFrame:
+    """Exact Shapley attributions of a boosted-tree default model for every loan.
+
+    The model is fitted on loans issued before the cutoff; every loan is explained.
+    Long form: one row per loan and feature, with the base value and the model's raw
+    output (the boosted margin), so ``base_value + sum(shap) == output`` per loan.
+    """
+    from quantfold.operators import explain as X
+    data = _model_frame_cached(spark, root)
+    model = fit_boosted_trees(data.where(F.col("split") == "train"))
+    trees, weights = X.parse_ensemble(model.toDebugString)
+    covers = X.node_covers(data.where(F.col("split") == "train"), "features", trees)
+    att = X.tree_shap(data, "loan_id", "features", trees, weights, covers, len(MODEL_FEATURES))
+    names = F.array(*[F.lit(n) for n in MODEL_FEATURES])
+    return (att.select(F.col("id").alias("loan_id"), "base_value", "output",
+                       F.posexplode(F.arrays_zip(names.alias("feature"), F.col("shap").alias("shap")))
+                       .alias("pos", "a"))
+               .select("loan_id", "a.feature", "a.shap", "base_value", "output"))
+
+
+SURROGATE_FEATURES = ["int_rate_pct", "annual_inc", "dti", "loan_amnt", "revol_util_pct", "fico_range_low",
+                      "term_months", "emp_years", "installment", "open_acc"]
+
+
+def local_surrogate_explanations(spark: SparkSession, root: str, samples: int = 500, top: int = 8) -> DataFrame:
+    """Local linear explanations of a logistic default model for every loan.
+
+    Quartile edges come from the training loans; each loan gets ``samples`` perturbed
+    copies (quartile bin drawn per feature), all scored by one ``transform`` of the
+    fitted model, and a proximity-weighted ridge per loan gives the ``top`` features'
+    weights on the "same quartile as this loan" indicators.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+    from quantfold.operators import explain as X
+    data = _model_frame_cached(spark, root)
+    train = data.where(F.col("split") == "train")
+    pipe = Pipeline(stages=[
+        VectorAssembler(inputCols=SURROGATE_FEATURES, outputCol="_v"),
+        StandardScaler(inputCol="_v", outputCol="_s", withMean=True),
+        LogisticRegression(featuresCol="_s", labelCol="label", maxIter=100, regParam=0.01)])
+    model = pipe.fit(train)
+    qs = train.agg(*[F.struct(F.min(f).alias("lo"), F.percentile_approx(f, [0.25, 0.5, 0.75], 10000).alias("q"),
+                              F.max(f).alias("hi")).alias(f) for f in SURROGATE_FEATURES]).first()
+    edges = {f: [qs[f]["lo"], *qs[f]["q"], qs[f]["hi"]] for f in SURROGATE_FEATURES}
+    copies = X.perturb_by_quartiles(data, "loan_id", SURROGATE_FEATURES, edges, samples)
+    scored = model.transform(copies).withColumn("p", vector_to_array("probability")[1])
+    out = X.local_surrogates(scored, "loan_id", SURROGATE_FEATURES, "p", top)
+    return out.withColumnRenamed("id", "loan_id")
+
+
+def credit_scoring_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whole credit job: prepare, impute and encode, split by issue date, fit logistic
+    regression, random forest and boosted trees, pick the best by test AUC, explain
+    the best tree model's scores and audit its fairness across sensitive groups.
+
+    The explanation and audit tables are written beside the checkpoints; the returned
+    table has one row per model with its test AUC and KS, the selection flag, the
+    mean absolute attribution's top features and the worst disparate impact and
+    equalised-odds gap of the selected model.
+    """
+    from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+    from pyspark.ml.feature import StandardScaler
+    from pyspark.ml.functions import vector_to_array
+    from quantfold.operators import explain as X
+    data = _model_frame_cached(spark, root)
+    train = data.where(F.col("split") == "train")
+    test = data.where(F.col("split") == "test")
+    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True).fit(train)
+    n_pos = train.where(F.col("label") == 1).count()
+    n_all = train.count()
+    pos_w = (n_all - n_pos) / max(n_pos, 1)
+    weighted = F.when(F.col("label") == 1, F.lit(pos_w)).otherwise(F.lit(1.0))
+    models = {
+        "logistic": LogisticRegression(featuresCol="scaled", labelCol="label", weightCol="w", maxIter=200,
+                                       regParam=0.01).fit(scaler.transform(train).withColumn("w", weighted)),
+        "random_forest": RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=100,
+                                                maxDepth=6, seed=42).fit(train),
+        "boosted_trees": fit_boosted_trees(train),
+    }
+    scored = {}
+    for name, m in models.items():
+        frame = scaler.transform(test) if name == "logistic" else test
+        scored[name] = (m.transform(frame).select("loan_id", "label",
+                                                  vector_to_array("probability")[1].alias("score"))
+                        .withColumn("model", F.lit(name)))
+    allp = scored["logistic"].unionByName(scored["random_forest"]).unionByName(scored["boosted_trees"])
+    metrics = E.roc_auc_ks(allp, "score", "label", ["model"]).collect()
+    auc = {r["model"]: r["auc"] for r in metrics}
+    best = max(auc, key=lambda k: (auc[k] if auc[k] is not None else -1.0))
+    best_tree = best if best != "logistic" else "boosted_trees"
+    tm = models[best_tree]
+    trees, weights = X.parse_ensemble(tm.toDebugString)
+    covers = X.node_covers(train, "features", trees)
+    att = X.tree_shap(test, "loan_id", "features", trees, weights, covers, len(MODEL_FEATURES))
+    names = F.array(*[F.lit(n) for n in MODEL_FEATURES])
+    long_att = att.select(F.col("id").alias("loan_id"),
+                          F.explode(F.arrays_zip(names.alias("feature"), F.col("shap").alias("shap"))).alias("a"))
+    importance = (long_att.groupBy(F.col("a.feature").alias("feature"))
+                  .agg(F.avg(F.abs("a.shap")).alias("mean_abs")))
+    top = [r["feature"] for r in importance.orderBy(F.desc("mean_abs"), "feature").limit(5).collect()]
+    long_att.select("loan_id", "a.*").write.mode("overwrite").parquet(scratch_path(spark, "credit_attributions"))
+    prep_test = _prepared(spark, root).where(~C.train_mask())
+    chosen = scored[best].select("loan_id", "score")
+    g = _groups(prep_test).join(chosen, "loan_id").withColumn("pred", (F.col("score") >= 0.5).cast("int"))
+    audit = E.fairness_audit(E.group_rates(g, ["attribute", "grp"], "label", "pred", "score")).cache()
+    audit.write.mode("overwrite").parquet(scratch_path(spark, "credit_fairness"))
+    worst = audit.agg(F.min("di").alias("min_di"), F.max("eo_gap").alias("max_eo_gap")).first()
+    rows = [(name, float(auc[name]) if auc[name] is not None else None,
+             next((float(r["ks"]) for r in metrics if r["model"] == name and r["ks"] is not None), None),
+             name == best, top if name == best_tree else [],
+             worst["min_di"] if name == best else None, worst["max_eo_gap"] if name == best else None)
+            for name in models]
+    return spark.createDataFrame(rows, "model string, auc double, ks double, is_best boolean, "
+                                       "top_features array<string>, min_disparate_impact double, "
+                                       "max_eo_gap double")
