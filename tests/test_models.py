@@ -166,6 +166,7 @@ def test_propagation_matches_dense_normalised_adjacency(spark):
 
 
 def test_routing_rules(spark):
+    # Questions made up for the test.
     rows = [(1, "What is the GDP outlook?", []), (2, "Compare AAPL and MSFT", ["AAPL", "MSFT"]),
             (3, "Should I buy TSLA?", ["TSLA"]), (4, "Is NVDA overbought on RSI?", ["NVDA"]),
             (5, "Give me an analysis of IBM", ["IBM"]), (6, "hello", []), (7, "", [])]
