@@ -207,43 +207,24 @@ def latent_embedding(panel: DataFrame, split: DataFrame, dim: int = 8) -> DataFr
     """Standardise each feature with training-date statistics, then project every date
     onto the top ``dim`` principal axes of the training rows.
 
-    Everything stays long: feature statistics are one grouped pass; the training
-    covariance is a self-join of the panel on date summed per feature pair (F x F
-    numbers, F the feature count of the basket); its eigenvectors, a small F x dim
-    table, are broadcast and the projection is a join plus a grouped sum per date.
+    ``panel`` must be complete (every date carries the same features), as the feature
+    panel guarantees. Each date becomes one vector in feature-name order (a group of
+    F values, F the basket's feature count); MLlib's ``StandardScaler`` and ``PCA`` are
+    fitted on the training dates only, each aggregating per-partition moments, so no
+    pair table is shuffled, and the projection is a per-row transform.
     """
-    spark = panel.sparkSession
-    x = panel.join(split, "trade_date")
-    train = x.where(F.col("split") == "train")
-    stats = train.groupBy("feature").agg(F.avg("value").alias("_mu"), F.stddev_pop("value").alias("_sd"))
-    z = (x.join(F.broadcast(stats), "feature")
-         .withColumn("z", F.when(F.col("_sd") > 0, (F.col("value") - F.col("_mu")) / F.col("_sd")).otherwise(0.0))
-         .select("trade_date", "split", "feature", "z"))
-    zt = z.where(F.col("split") == "train")
-    a = zt.select("trade_date", F.col("feature").alias("fa"), F.col("z").alias("za"))
-    b = zt.select("trade_date", F.col("feature").alias("fb"), F.col("z").alias("zb"))
-    n_train = zt.select("trade_date").distinct().count()
-    cov = a.join(b, "trade_date").groupBy("fa", "fb").agg((F.sum(F.col("za") * F.col("zb")) / n_train).alias("c"))
-    cells = cov.collect()
-    names = sorted({r["fa"] for r in cells})
-    pos = {n: i for i, n in enumerate(names)}
-    m = np.zeros((len(names), len(names)))
-    for r in cells:
-        m[pos[r["fa"]], pos[r["fb"]]] = r["c"]
-    vals, vecs = np.linalg.eigh(m)
-    order = np.argsort(vals)[::-1][:dim]
-    vecs = vecs[:, order]
-    # Fix each axis' sign so the largest loading is positive, making runs comparable.
-    signs = np.sign(vecs[np.abs(vecs).argmax(axis=0), np.arange(vecs.shape[1])])
-    vecs = vecs * np.where(signs == 0, 1, signs)
-    loadings = spark.createDataFrame(
-        [(n, int(j), float(vecs[i, j])) for n, i in pos.items() for j in range(vecs.shape[1])],
-        "feature string, component int, loading double")
-    proj = (z.join(F.broadcast(loadings), "feature")
-            .groupBy("trade_date", "split", "component").agg(F.sum(F.col("z") * F.col("loading")).alias("v")))
-    return (proj.groupBy("trade_date", "split")
-                .agg(F.sort_array(F.collect_list(F.struct("component", "v"))).alias("_c"))
-                .select("trade_date", "split", F.transform("_c", lambda c: c["v"]).alias("latent")))
+    from pyspark.ml.feature import PCA, StandardScaler
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    rows = (panel.groupBy("trade_date")
+            .agg(F.sort_array(F.collect_list(F.struct("feature", "value"))).alias("_f"))
+            .select("trade_date", array_to_vector(F.transform("_f", lambda s: s["value"])).alias("_x"))
+            .join(split, "trade_date"))
+    train = rows.where(F.col("split") == "train")
+    scaler = StandardScaler(inputCol="_x", outputCol="_z", withMean=True, withStd=True).fit(train)
+    z = scaler.transform(rows)
+    k = min(dim, len(scaler.mean))
+    pca = PCA(k=k, inputCol="_z", outputCol="_p").fit(z.where(F.col("split") == "train"))
+    return pca.transform(z).select("trade_date", "split", vector_to_array("_p").alias("latent"))
 
 
 def latent_window_embedding(spark: SparkSession, root: str, dim: int = 8) -> DataFrame:

@@ -181,3 +181,26 @@ def test_routing_rules(spark):
     subs = routing.expand_questions(routing.route_questions(q)).where(F.col("question_id") == 2).collect()
     assert [r["sub_text"] for r in sorted(subs, key=lambda r: r["sub_id"])] == [
         "Compare AAPL and MSFT", "AAPL earnings results", "MSFT earnings results"]
+
+
+def test_latent_embedding_matches_numpy_pca_on_training_dates(spark):
+    import datetime as dt
+    from quantfold.plans.regimes import latent_embedding
+    rng = np.random.default_rng(4)
+    n, feats = 60, ["f_a", "f_b", "f_c", "f_d"]
+    base = rng.normal(size=(n, 2))
+    x = np.column_stack([base[:, 0], base[:, 0] * 2 + rng.normal(0, .1, n), base[:, 1], rng.normal(size=n)])
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(n)]
+    panel = spark.createDataFrame([(d, f, float(x[i, j])) for i, d in enumerate(days) for j, f in enumerate(feats)],
+                                  "trade_date date, feature string, value double")
+    split = spark.createDataFrame([(d, "train" if i < 40 else "test") for i, d in enumerate(days)],
+                                  "trade_date date, split string")
+    got = {r["trade_date"]: r["latent"] for r in latent_embedding(panel, split, dim=2).collect()}
+    mu, sd = x[:40].mean(axis=0), x[:40].std(axis=0, ddof=1)
+    z = (x - mu) / sd
+    vals, vecs = np.linalg.eigh(np.cov(z[:40], rowvar=False))
+    want = z @ vecs[:, np.argsort(vals)[::-1][:2]]
+    mine = np.array([got[d] for d in days])
+    for j in range(2):
+        sign = np.sign(mine[0, j] * want[0, j])
+        assert np.allclose(mine[:, j], sign * want[:, j], atol=1e-8)
