@@ -325,3 +325,47 @@ def regime_allocation_backtest(spark: SparkSession, root: str, k: int = 2, n_ini
     costs = both.groupBy("symbol").agg(F.sum("turnover").alias("total_turnover"),
                                        (F.sum("turnover") * cost).alias("total_cost"))
     return report.join(costs, "symbol").withColumnRenamed("symbol", "strategy")
+
+
+def regime_quality(labels: DataFrame, rets: DataFrame, min_share: float = 0.05, min_duration: float = 5.0,
+                   min_ic: float = 0.02) -> DataFrame:
+    """Quality of a regime labelling per symbol.
+
+    ``labels`` holds ``symbol, trade_date, regime, proba``; ``rets`` holds ``symbol,
+    trade_date, log_ret``. Fails when a state holds under ``min_share`` of the dates or
+    the mean episode length is under ``min_duration`` rows; warns when mean returns
+    do not rise with the state number, or when the top state's probability has an
+    information coefficient (correlation with the next day's return) under ``min_ic``
+    in absolute value.
+    """
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    x = (labels.join(rets.select("symbol", "trade_date", "log_ret"), ["symbol", "trade_date"], "left")
+         .withColumn("next_ret", F.lead("log_ret").over(w))
+         .withColumn("top_p", F.element_at("proba", -1)))
+    n_states = F.size(F.first("proba"))
+    per_symbol = x.groupBy("symbol").agg(n_states.alias("n_states"), F.count(F.lit(1)).alias("n_dates"),
+                                         safe_corr("top_p", "next_ret").alias("ic"))
+    per_state = x.groupBy("symbol", "regime").agg(F.count(F.lit(1)).alias("n"), F.avg("log_ret").alias("mean_ret"))
+    order = Window.partitionBy("symbol").orderBy("regime")
+    per_state = per_state.withColumn("_drop", F.lag("mean_ret").over(order) > F.col("mean_ret"))
+    states = per_state.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_used"), F.min("n").alias("min_n"),
+                                             F.max(F.col("_drop").cast("int")).alias("_misordered"))
+    episodes = R.regime_episodes(labels.select("symbol", "trade_date", "regime"))
+    dur = episodes.groupBy("symbol").agg(F.avg("length").alias("mean_duration"))
+    q = per_symbol.join(states, "symbol").join(dur, "symbol")
+    share = F.when(F.col("n_used") < F.col("n_states"), F.lit(0.0)).otherwise(F.col("min_n") / F.col("n_dates"))
+    q = q.withColumn("min_state_share", share)
+    failed = (F.col("min_state_share") < min_share) | (F.col("mean_duration") < min_duration)
+    warnings = F.array_compact(F.array(
+        F.when(F.coalesce(F.col("_misordered"), F.lit(0)) == 1, F.lit("mean returns not increasing with state")),
+        F.when(F.col("ic").isNull() | (F.abs("ic") < min_ic), F.lit("weak information coefficient"))))
+    status = F.when(failed, "fail").when(F.size(warnings) > 0, "warn").otherwise("ok")
+    return q.select("symbol", "n_states", "n_dates", "min_state_share", "mean_duration", "ic",
+                    warnings.alias("warnings"), status.alias("status"))
+
+
+def regime_quality_check(spark: SparkSession, root: str) -> DataFrame:
+    """Quality report of the per-symbol Gaussian HMM regimes (see :func:`regime_quality`)."""
+    labels = hmm_regime_detection(spark, root)
+    rets = B.returns(read_table(spark, root, "price_bars"))
+    return regime_quality(labels, rets)

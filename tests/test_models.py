@@ -204,3 +204,25 @@ def test_latent_embedding_matches_numpy_pca_on_training_dates(spark):
     for j in range(2):
         sign = np.sign(mine[0, j] * want[0, j])
         assert np.allclose(mine[:, j], sign * want[:, j], atol=1e-8)
+
+
+def test_regime_quality_flags_short_episodes_and_rare_states(spark):
+    import datetime as dt
+    from quantfold.plans.regimes import regime_quality
+    day = [dt.date(2021, 1, 1) + dt.timedelta(days=i) for i in range(40)]
+    steady = [0] * 20 + [1] * 20                   # two long episodes, both states common
+    flicker = [i % 2 for i in range(40)]           # episodes of one row
+    rare = [0] * 39 + [1]                          # state 1 on one date only
+    labels, rets = [], []
+    for sym, path in (("S", steady), ("F", flicker), ("R", rare)):
+        for d, r in zip(day, path):
+            labels.append((sym, d, r, [1.0 - r, float(r)]))
+            rets.append((sym, d, 0.01 * r - 0.005))
+    rets.append(("S", dt.date(2021, 3, 1), None))  # a return with no label and no value
+    lab = spark.createDataFrame(labels, "symbol string, trade_date date, regime int, proba array<double>")
+    ret = spark.createDataFrame(rets, "symbol string, trade_date date, log_ret double")
+    got = {r["symbol"]: r for r in regime_quality(lab, ret).collect()}
+    assert got["S"]["mean_duration"] == 20 and got["S"]["min_state_share"] == 0.5
+    assert got["S"]["status"] != "fail"
+    assert got["F"]["mean_duration"] == 1 and got["F"]["status"] == "fail"
+    assert got["R"]["min_state_share"] == pytest.approx(1 / 40) and got["R"]["status"] == "fail"
