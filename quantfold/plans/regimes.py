@@ -369,3 +369,11 @@ def regime_quality_check(spark: SparkSession, root: str) -> DataFrame:
     labels = hmm_regime_detection(spark, root)
     rets = B.returns(read_table(spark, root, "price_bars"))
     return regime_quality(labels, rets)
+
+
+def soft_regime_allocation(spark: SparkSession, root: str, min_confidence: float = 0.6) -> DataFrame:
+    """Per date, the benchmark's probability-weighted equity/bond/cash targets from its
+    causal HMM regime probabilities; the defensive mix when the top probability is
+    under ``min_confidence``."""
+    labels = hmm_regime_detection(spark, root).where(F.col("symbol") == BENCHMARK)
+    return soft_allocation(labels.select("trade_date", "proba"), R.allocation_table(spark), min_confidence)

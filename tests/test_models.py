@@ -226,3 +226,18 @@ def test_regime_quality_flags_short_episodes_and_rare_states(spark):
     assert got["S"]["status"] != "fail"
     assert got["F"]["mean_duration"] == 1 and got["F"]["status"] == "fail"
     assert got["R"]["min_state_share"] == pytest.approx(1 / 40) and got["R"]["status"] == "fail"
+
+
+def test_soft_allocation_weights_by_probability_with_fallback(spark):
+    import datetime as dt
+    from quantfold.operators.regimes import allocation_table
+    from quantfold.plans.regimes import soft_allocation
+    rows = [(dt.date(2022, 1, 3), [0.9, 0.1]), (dt.date(2022, 1, 4), [0.45, 0.55]), (dt.date(2022, 1, 5), [0.0, 1.0])]
+    proba = spark.createDataFrame(rows, "trade_date date, proba array<double>")
+    table = allocation_table(spark)
+    alloc = {r["regime"]: (r["t_equity"], r["t_bond"], r["t_cash"]) for r in table.collect()}
+    got = {r["trade_date"]: r for r in soft_allocation(proba, table, 0.6).collect()}
+    for d, p in rows:
+        want = (alloc[0] if max(p) < 0.6 else
+                tuple(sum(p[k] * alloc[k][j] for k in (0, 1)) for j in range(3)))
+        assert (got[d]["t_equity"], got[d]["t_bond"], got[d]["t_cash"]) == pytest.approx(want)
