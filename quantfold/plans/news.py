@@ -242,3 +242,31 @@ def question_answering_retrieval(spark: SparkSession, root: str, k: int = 5, fus
                   .join(ctx, "question_id", "left").join(prices, "question_id", "left")
                   .withColumn("n_sources", F.coalesce("n_sources", F.lit(0)).cast("int"))
                   .withColumn("context", F.coalesce("context", F.lit("No relevant documents were found."))))
+
+
+def strategy_report(hits: DataFrame, strategy: str = "strategy", qid: str = "question_id",
+                    score: str = "score") -> DataFrame:
+    """Per strategy, the average over questions of each question's mean score, hit count
+    and top score; questions with no hits are excluded."""
+    per_q = hits.groupBy(strategy, qid).agg(F.avg(score).alias("_mean"), F.count(F.lit(1)).alias("_n"),
+                                            F.max(score).alias("_top"))
+    return per_q.groupBy(strategy).agg(F.count(F.lit(1)).alias("n_questions"), F.avg("_mean").alias("mean_score"),
+                                       F.avg("_n").alias("mean_hits"), F.avg("_top").alias("mean_top_score"))
+
+
+def retrieval_report(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    """Compare keyword (BM25), vector (1 - cosine distance) and fused (reciprocal rank)
+    retrieval of news documents over the question table."""
+    q = _questions(spark, root)
+    docs = _news(spark, root).cache()
+    sparse = RT.bm25_search(q, RT.bm25_index(docs), k).cache()
+    dense = (RT.blocked_top_k(RT.hashed_embeddings(q).select("question_id", F.col("embedding").alias("vec")),
+                              RT.hashed_embeddings(docs).select("doc_id", F.col("embedding").alias("vec")),
+                              k, "cosine", q_id="question_id", i_id="doc_id")).cache()
+    fused = RT.reciprocal_rank_fusion([dense, sparse], 60, 2 * k)
+    hits = (sparse.select(F.lit("keyword").alias("strategy"), "question_id", "score")
+            .unionByName(dense.select(F.lit("vector").alias("strategy"), "question_id",
+                                      (1 - F.col("dist")).alias("score")))
+            .unionByName(fused.select(F.lit("hybrid").alias("strategy"), "question_id",
+                                      F.col("fused").alias("score"))))
+    return strategy_report(hits)

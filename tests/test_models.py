@@ -241,3 +241,15 @@ def test_soft_allocation_weights_by_probability_with_fallback(spark):
         want = (alloc[0] if max(p) < 0.6 else
                 tuple(sum(p[k] * alloc[k][j] for k in (0, 1)) for j in range(3)))
         assert (got[d]["t_equity"], got[d]["t_bond"], got[d]["t_cash"]) == pytest.approx(want)
+
+
+def test_strategy_report_averages_per_question_figures(spark):
+    from quantfold.plans.news import strategy_report
+    rows = [("a", 1, 3.0), ("a", 1, 1.0), ("a", 2, 5.0), ("b", 1, 2.0), ("b", 1, None)]
+    hits = spark.createDataFrame(rows, "strategy string, question_id long, score double")
+    got = {r["strategy"]: r for r in strategy_report(hits).collect()}
+    assert got["a"]["n_questions"] == 2
+    assert got["a"]["mean_score"] == pytest.approx((2.0 + 5.0) / 2)
+    assert got["a"]["mean_hits"] == pytest.approx(1.5)
+    assert got["a"]["mean_top_score"] == pytest.approx(4.0)
+    assert got["b"]["mean_hits"] == 2 and got["b"]["mean_score"] == 2.0
