@@ -270,3 +270,35 @@ def retrieval_report(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
             .unionByName(fused.select(F.lit("hybrid").alias("strategy"), "question_id",
                                       F.col("fused").alias("score"))))
     return strategy_report(hits)
+
+
+def answer_confidence(text: str = "response") -> F.Column:
+    """'high' or 'medium' when the answer states it ("confidence: high" or "high
+    confidence", likewise medium), else 'low'."""
+    lower = F.lower(F.coalesce(F.col(text), F.lit("")))
+    return (F.when(lower.contains("confidence: high") | lower.contains("high confidence"), "high")
+             .when(lower.contains("confidence: medium") | lower.contains("medium confidence"), "medium")
+             .otherwise("low"))
+
+
+def answer_report(spark: SparkSession, root: str) -> DataFrame:
+    """Summary of stored answers: count, mean cited sources, mean sources whose article
+    names a ticker, mean answer length in characters, and the stated-confidence counts."""
+    a = read_table(spark, root, "model_answers").select("answer_id", "response", "source_ids")
+    arts = read_table(spark, root, "articles").select("article_id", "ticker")
+    sids = a.select("answer_id", F.explode("source_ids").alias("sid")).withColumn(
+        "article_id", F.regexp_extract("sid", r"^news_(\d+)$", 1).try_cast("long"))
+    tick = F.trim(F.col("ticker"))
+    verified = (sids.join(arts, "article_id", "left")
+                .groupBy("answer_id").agg(F.count_if(tick.isNotNull() & (tick != "") & (tick != "N/A"))
+                                          .alias("n_verified")))
+    per = (a.join(verified, "answer_id", "left")
+           .select("answer_id", F.coalesce(F.size("source_ids"), F.lit(0)).alias("n_sources"),
+                   F.coalesce("n_verified", F.lit(0)).alias("n_verified"),
+                   F.length(F.coalesce("response", F.lit(""))).alias("n_chars"),
+                   answer_confidence().alias("confidence")))
+    return per.agg(F.count(F.lit(1)).alias("n_answers"), F.avg("n_sources").alias("mean_sources"),
+                   F.avg("n_verified").alias("mean_verified_sources"), F.avg("n_chars").alias("mean_answer_chars"),
+                   F.count_if(F.col("confidence") == "high").alias("n_high"),
+                   F.count_if(F.col("confidence") == "medium").alias("n_medium"),
+                   F.count_if(F.col("confidence") == "low").alias("n_low"))
