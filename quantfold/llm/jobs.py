@@ -3,10 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quantfold.llm.exact import exact_groups
+from quantfold.llm.leaks import benchmark_leaks
+from quantfold.llm.packing import default_vocabulary, packed_sequences
 from quantfold.llm.similar import similar_documents
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are the same but for small changes: shingle count and group of every document."""
     return similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat another's text, and which copy of each stays."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return exact_groups(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each part of each document lies in the training sequences, with a checksum of its ids."""
+    pieces = packed_sequences(spark.read.parquet(f"{folder}/documents.parquet"), default_vocabulary())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that contain passages of the benchmark, with the passages and their edits."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    found = benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.where(F.size("leaks") > 0).select("doc_id", "leaks")
