@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantfold.llm.exact import exact_groups
+from quantfold.llm.language import predicted_languages
 from quantfold.llm.leaks import benchmark_leaks
 from quantfold.llm.packing import default_vocabulary, packed_sequences
+from quantfold.llm.passages import without_repeated_units
 from quantfold.llm.similar import similar_documents
+from quantfold.llm.toxicity import toxicity_scores
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +36,25 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     found = benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     return found.where(F.size("leaks") > 0).select("doc_id", "leaks")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learnt from three quarters of the labels; the others are held out."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    scores = toxicity_scores(docs, docs.join(labels, "doc_id").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of the labelled ones; the others are held out."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = predicted_languages(docs.select("doc_id", "text"), docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that repeat lines or sentences of others, with the places cut out and the text that stays."""
+    return without_repeated_units(spark.read.parquet(f"{folder}/documents.parquet"))

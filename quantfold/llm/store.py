@@ -19,6 +19,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def drawn(rows: DataFrame, most: int) -> DataFrame:
+    """At most about `most` rows, chosen by a hash of doc_id: ids are drawn first, so that no text travels for it."""
+    ids = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()
+    return rows.join(F.broadcast(ids), "doc_id")
+
+
 class HashFilter:
     """A set of 64-bit hashes as a bitmap of fixed size: it may hold more than was put in, never less.
 
