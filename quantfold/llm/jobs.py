@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantfold.llm.archives import archived_pages
 from quantfold.llm.exact import exact_groups
 from quantfold.llm.language import predicted_languages
 from quantfold.llm.leaks import benchmark_leaks
@@ -58,3 +59,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that repeat lines or sentences of others, with the places cut out and the text that stays."""
     return without_repeated_units(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all pages in web archives, equal ones once, and list what the archives then hold."""
+    records = archived_pages(spark.read.parquet(f"{folder}/pages.parquet"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
