@@ -11,6 +11,7 @@ from quantfold.llm.language import predicted_languages
 from quantfold.llm.leaks import benchmark_leaks
 from quantfold.llm.packing import default_vocabulary, packed_sequences
 from quantfold.llm.passages import without_repeated_units
+from quantfold.llm.repeats import without_repeated_strings
 from quantfold.llm.similar import similar_documents
 from quantfold.llm.toxicity import toxicity_scores
 
@@ -65,3 +66,10 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Store all pages in web archives, equal ones once, and list what the archives then hold."""
     records = archived_pages(spark.read.parquet(f"{folder}/pages.parquet"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in earlier ones too, and a digest of what is left."""
+    cut = without_repeated_strings(spark.read.parquet(f"{folder}/documents.parquet"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
