@@ -14,18 +14,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quantfold.llm.leaks import _qgrams
-from quantfold.llm.store import HashFilter
+from quantfold.llm.store import HashFilter, saved
 from quantfold.llm.words import mix, slices
 
 LENGTH, _TRIGGER = 50, 24
 _FACTORS = mix(np.arange(101, 109, dtype=np.uint64)) | np.uint64(1)
-_PHRASES = "trigger long, phrase binary, doc_id long, text_key long, start int"
-_COVERED = "doc_id long, text_key long, first int, last int"
+_PHRASES = "trigger int, phrase binary, doc_id long, text_key int, start int"
+_COVERED = "doc_id long, text_key int, first int, last int"
 
 
 def _hashes(grams: np.ndarray, places: tuple[int, ...], count: int) -> np.ndarray:
@@ -94,7 +96,7 @@ def _sent(wanted):
                 keep = wanted.value.holds(trigger >> np.uint64(24))
                 trigger, owner, first, last = trigger[keep], owner[keep] + a, first[keep], last[keep]
                 cut = [texts[t][i : j + LENGTH] for t, i, j in zip(owner.tolist(), first.tolist(), last.tolist())]
-                columns = [trigger.view(np.int64), pa.array(cut, pa.binary()), ids[owner], keys[owner], first.astype(np.int32)]
+                columns = [(trigger >> np.uint64(32)).astype(np.uint32).view(np.int32), pa.array(cut, pa.binary()), ids[owner], keys[owner], first.astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["trigger", "phrase", "doc_id", "text_key", "start"])
 
     return run
@@ -102,18 +104,23 @@ def _sent(wanted):
 
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The places of phrases whose 50-byte strings also start in a smaller document."""
-    table = pa.Table.from_batches(batches, pa.schema([("trigger", pa.int64()), ("phrase", pa.binary()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int32())]))
-    if not len(table):
-        return
+    table = pa.Table.from_batches(batches, pa.schema([("trigger", pa.int32()), ("phrase", pa.binary()), ("doc_id", pa.int64()), ("text_key", pa.int32()), ("start", pa.int32())]))
+    for part in range(4):  # by trigger, to hold the suffixes of a quarter of the phrases at a time
+        some = table.filter(pc.equal(pc.bit_wise_and(table["trigger"], 3), part))
+        if len(some):
+            yield _again(some)
+
+
+def _again(table: pa.Table) -> pa.RecordBatch:
     text = table["phrase"].to_pylist()
     size = np.array([len(p) for p in text])
-    trigger, doc, key, start = (table[c].to_numpy() for c in ("trigger", "doc_id", "text_key", "start"))
+    doc, key, start = (table[c].to_numpy() for c in ("doc_id", "text_key", "start"))
     grams = _qgrams(b"".join(text))
     count = size - LENGTH + 1
     phrase = np.repeat(np.arange(len(size)), count)
     place = np.arange(len(phrase)) - np.repeat(np.cumsum(count) - count, count)
     suffix = place + np.repeat(np.cumsum(size) - size, count)
-    whole = _hashes(grams, (0, 8, 16, 24, 32, 40, 42), len(grams) - 42)[suffix] ^ trigger.view(np.uint64)[phrase]
+    whole = _hashes(grams, (0, 8, 16, 24, 32, 40, 42), len(grams) - 42)[suffix]
     order = np.argsort(whole)
     first = np.flatnonzero(np.append(True, whole[order][1:] != whole[order][:-1]))
     origin = np.minimum.reduceat(doc[phrase[order]], first)
@@ -123,7 +130,7 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = again & np.append(~again[1:] | (place[1:] == 0), True)
     row = phrase[begins]
     columns = [doc[row], key[row], start[row] + place[begins], start[row] + place[ends] + LENGTH]
-    yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64 if i < 2 else np.int32)) for i, c in enumerate(columns)], names=["doc_id", "text_key", "first", "last"])
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64 if i < 1 else np.int32)) for i, c in enumerate(columns)], names=["doc_id", "text_key", "first", "last"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +153,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], names=list(kinds))
 
 
-def without_repeated_strings(docs: DataFrame, bits: int = 27) -> DataFrame:
+def without_repeated_strings(docs: DataFrame, bits: int = 26) -> DataFrame:
     """Cut from each text every 50-byte string that also starts in a document with a smaller doc_id.
 
     Returns a row for each row of `docs` (doc_id, text): doc_id, n_bytes of the text in
@@ -157,11 +164,20 @@ def without_repeated_strings(docs: DataFrame, bits: int = 27) -> DataFrame:
     triggers is sent to tasks as a bitmap of 2**bits bits; if a corpus outgrows it, more
     phrases are compared than need be, with the same result.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.hash("text").alias("text_key"))
     known = docs.where("doc_id IS NOT NULL")
     triggers = known.select("text").mapInArrow(_triggers, "range int, hashes binary").repartition("range").mapInArrow(_repeated, "trigger long")
     wanted = docs.sparkSession.sparkContext.broadcast(HashFilter(triggers, bits))
     covered = known.mapInArrow(_sent(wanted), _PHRASES).repartition("trigger").mapInArrow(_covered, _COVERED)
-    places = covered.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("places"))
-    schema = "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary"
-    return docs.join(places, ["doc_id", "text_key"], "left").select("doc_id", "text", "places").mapInArrow(_cut, schema)
+    places = saved(covered.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("places")), "places")
+    touched = docs.sparkSession.sparkContext.broadcast(HashFilter(places.select(F.col("doc_id"))))
+
+    @F.pandas_udf("boolean")
+    def may_be_cut(ids: pd.Series) -> pd.Series:
+        return pd.Series(touched.value.holds(ids.fillna(-1).to_numpy(np.int64).view(np.uint64)))
+
+    # Only texts with something to cut travel to meet their places.
+    docs = docs.withColumn("cut", may_be_cut("doc_id"))
+    cut = docs.where("cut").join(places, ["doc_id", "text_key"], "left").select("doc_id", "text", "places")
+    whole = docs.where("NOT cut").select("doc_id", "text", F.lit(None).cast(places.schema["places"].dataType).alias("places"))
+    return cut.unionByName(whole).mapInArrow(_cut, "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary")

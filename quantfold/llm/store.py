@@ -39,11 +39,11 @@ class HashFilter:
             .where("h IS NOT NULL")
             .groupBy(F.shiftright(place, 6).alias("word"))
             .agg(F.expr(f"bit_or(shiftleft(1L, cast((h & {(1 << bits) - 1}L) & 63 AS int)))").alias("set"))
-            .toPandas()
+            .toArrow()
         )
         self.bits = bits
         self.words = np.zeros(1 << (bits - 6), np.uint64)
-        self.words[words["word"].to_numpy(np.int64)] = words["set"].to_numpy(np.int64).view(np.uint64)
+        self.words[words["word"].to_numpy()] = words["set"].to_numpy().view(np.uint64)
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each (unsigned) hash may be in the set."""
