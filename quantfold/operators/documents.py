@@ -90,11 +90,11 @@ FUNDAMENTAL_FIGURES = [
 ]
 
 
-def fundamentals_documents(rows: DataFrame, min_chars: int = 20) -> DataFrame:
+def fundamentals_documents(rows: DataFrame) -> DataFrame:
     """Render each fundamentals row as sentences of its non-null figures.
 
     id is ``fundamentals_<symbol>_<period>_<date>`` with 'unknown' for gaps; rows
-    without a symbol, or whose body is under ``min_chars`` characters, are skipped.
+    without a symbol are skipped.
     """
     period = F.coalesce(F.lower(F.trim("period_type")), F.lit("unknown"))
     date = F.coalesce(F.date_format("fiscal_date_ending", "yyyy-MM-dd"), F.lit("unknown"))
@@ -103,8 +103,7 @@ def fundamentals_documents(rows: DataFrame, min_chars: int = 20) -> DataFrame:
     body = F.concat_ws(" ", *sentences)
     header = F.concat(F.col("symbol"), F.lit(" "), period, F.lit(" results for the period ending "), date, F.lit(". "))
     x = (rows.where(F.col("symbol").isNotNull())
-             .withColumn("_body", body)
-             .where(F.length("_body") >= min_chars))
+             .withColumn("_body", body))
     return x.select(F.concat(F.lit("fundamentals_"), F.col("symbol"), F.lit("_"), period, F.lit("_"), date).alias("doc_id"),
                     "symbol", period.alias("period"), "fiscal_date_ending",
                     F.lit("fundamentals").alias("collection"), F.concat(header, F.col("_body")).alias("text")) \

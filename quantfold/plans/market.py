@@ -116,7 +116,7 @@ def complete_case_panel(spark: SparkSession, root: str, max_missing_share: float
     closes = _closes(spark, root)
     n_dates = closes.select("trade_date").distinct().count()
     kept = (closes.groupBy("symbol").agg(F.count("close").alias("n_present"))
-            .where(1 - F.col("n_present") / F.lit(n_dates) <= max_missing_share).select("symbol"))
+            .where((n_dates - F.col("n_present")) / F.lit(n_dates) <= max_missing_share).select("symbol"))
     panel = closes.join(kept, "symbol", "left_semi")
     n_kept = kept.count()
     full_dates = (panel.groupBy("trade_date").agg(F.count("close").alias("n"))

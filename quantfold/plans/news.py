@@ -170,22 +170,23 @@ def index_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def question_answering_retrieval(spark: SparkSession, root: str, k: int = 5, fused_k: int = 30,
-                                 search_k: int = 15, excerpt: int = 120) -> DataFrame:
+                                 search_k: int = 15) -> DataFrame:
     """Whole retrieval job for a table of questions.
 
-    Each question is typed and routed to collections (news, fundamentals, macro),
-    expanded into sub-queries per ticker, searched by BM25 (statistics per
-    collection) and by embedding distance, fused by reciprocal rank, restricted to
-    the routed collections, merged over sub-queries, reranked by query-term overlap
-    (top ``k``), enriched with a 30-day price summary of its tickers, and assembled
-    into numbered context blocks with ``excerpt``-character extracts.
+    Each question is routed to collections (news, fundamentals, macro) by its words and
+    tickers, expanded into sub-queries per ticker, searched there by BM25 (statistics per
+    collection) and by embedding distance, fused by reciprocal rank, merged over
+    sub-queries, reranked by query-term overlap (top ``k``), enriched with a 30-day price
+    summary of its tickers, and assembled into numbered context blocks with whole texts.
     """
     from quantfold.operators import routing
     from quantfold.operators import bars as B
     from quantfold.operators.stats import price_summary
     q = read_table(spark, root, "questions").select("question_id", "text")
     q = q.withColumn("tickers", capital_runs("text", 2, 5))
-    routed = routing.route_questions(q).cache()
+    figures = spark.createDataFrame([("fundamentals", label) for _, label, _ in D.FUNDAMENTAL_FIGURES], "collection string, name string")
+    series = read_table(spark, root, "macro_obs").select(F.lit("macro").alias("collection"), F.explode(F.array("name", "category")).alias("name"))
+    routed = routing.route_questions(q, routing.collection_vocabulary(figures.unionByName(series.distinct()))).cache()
     subs = routing.expand_questions(routed).withColumn(
         "sub_key", F.col("question_id") * 1000 + F.col("sub_id")).cache()
     news = _news(spark, root).select("doc_id", "text", "ticker", F.col("published_at").cast("date").alias("doc_date"),
@@ -195,20 +196,20 @@ def question_answering_retrieval(spark: SparkSession, root: str, k: int = 5, fus
     macro = D.macro_documents(D.latest_vintage(read_table(spark, root, "macro_obs"))).select(
         "doc_id", "text", F.lit(None).cast("string").alias("ticker"), F.col("obs_date").alias("doc_date"), "collection")
     docs = news.unionByName(fund).unionByName(macro).cache()
-    sub_q = subs.select(F.col("sub_key").alias("question_id"), F.col("sub_text").alias("text"))
-    sparse = None
+    sub_q = subs.select(F.col("sub_key").alias("question_id"), F.col("sub_text").alias("text"), "collections")
+    sparse = dense = None
     for coll in ("news", "fundamentals", "macro"):
-        part = RT.bm25_search(sub_q, RT.bm25_index(docs.where(F.col("collection") == coll)), search_k)
+        asked, there = sub_q.where(F.array_contains("collections", coll)).drop("collections"), docs.where(F.col("collection") == coll)
+        part = RT.bm25_search(asked, RT.bm25_index(there), search_k)
         sparse = part if sparse is None else sparse.unionByName(part)
-    emb_docs = RT.hashed_embeddings(docs).select("doc_id", F.col("embedding").alias("vec"))
-    emb_q = RT.hashed_embeddings(sub_q).select("question_id", F.col("embedding").alias("vec"))
-    dense = RT.blocked_top_k(emb_q, emb_docs, search_k, "cosine", q_id="question_id", i_id="doc_id") \
-        .select("question_id", "doc_id", "rank")
+        emb_docs = RT.hashed_embeddings(there).select("doc_id", F.col("embedding").alias("vec"))
+        emb_q = RT.hashed_embeddings(asked).select("question_id", F.col("embedding").alias("vec"))
+        part = RT.blocked_top_k(emb_q, emb_docs, search_k, "cosine", q_id="question_id", i_id="doc_id").select("question_id", "doc_id", "rank")
+        dense = part if dense is None else dense.unionByName(part)
     fused = RT.reciprocal_rank_fusion([dense, sparse.select("question_id", "doc_id", "rank")], 60, fused_k)
     hits = (fused.withColumnRenamed("question_id", "sub_key")
-            .join(subs.select("sub_key", "question_id", "collections"), "sub_key")
-            .join(docs.select("doc_id", "collection", "ticker", "doc_date", "text"), "doc_id")
-            .where(F.array_contains("collections", F.col("collection"))))
+            .join(subs.select("sub_key", "question_id"), "sub_key")
+            .join(docs.select("doc_id", "collection", "ticker", "doc_date", "text"), "doc_id"))
     merged = hits.groupBy("question_id", "doc_id").agg(
         F.max("fused").alias("fused"), F.first("collection").alias("collection"), F.first("ticker").alias("ticker"),
         F.first("doc_date").alias("doc_date"), F.first("text").alias("doc_text"))
@@ -221,7 +222,7 @@ def question_answering_retrieval(spark: SparkSession, root: str, k: int = 5, fus
     block = F.format_string("[%d] (%s, %s, %s) %s", F.col("rank"), F.col("collection"),
                             F.coalesce(F.col("ticker"), F.lit("-")),
                             F.coalesce(F.col("doc_date").cast("string"), F.lit("undated")),
-                            F.substring(F.regexp_replace("doc_text", r"\s+", " "), 1, excerpt))
+                            F.regexp_replace("doc_text", r"\s+", " "))
     ctx = top.groupBy("question_id").agg(
         F.count(F.lit(1)).alias("n_sources"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", block.alias("b")))),
@@ -229,8 +230,7 @@ def question_answering_retrieval(spark: SparkSession, root: str, k: int = 5, fus
     latest = B.latest_bars(read_table(spark, root, "price_bars"))
     as_of = latest.agg(F.max("trade_date")).first()[0]
     summary = price_summary(latest, as_of, 30)
-    priced = (routed.where(F.col("query_type").isin("price", "momentum", "comparison", "recommendation"))
-              .select("question_id", F.posexplode("tickers").alias("pos", "symbol"))
+    priced = (routed.select("question_id", F.posexplode("tickers").alias("pos", "symbol"))
               .join(summary, "symbol")
               .select("question_id", "pos", F.format_string("%s: last close %.2f, 30-day change %.2f%%",
                                                             "symbol", "latest_close",
@@ -238,7 +238,7 @@ def question_answering_retrieval(spark: SparkSession, root: str, k: int = 5, fus
     prices = priced.groupBy("question_id").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "line"))), lambda s: s["line"]),
                      "\n").alias("price_context"))
-    return (routed.select("question_id", "query_type", "tickers", "collections")
+    return (routed.select("question_id", "topics", "tickers", "collections")
                   .join(ctx, "question_id", "left").join(prices, "question_id", "left")
                   .withColumn("n_sources", F.coalesce("n_sources", F.lit(0)).cast("int"))
                   .withColumn("context", F.coalesce("context", F.lit("No relevant documents were found."))))

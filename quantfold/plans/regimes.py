@@ -184,7 +184,7 @@ def feature_panel(closes: DataFrame, benchmark: str = BENCHMARK, max_null_share:
     panel = panel.checkpoint()
     n_dates = panel.select("trade_date").distinct().count()
     kept = [r["feature"] for r in panel.groupBy("feature").agg(F.count("value").alias("_n"))
-            .where(1 - F.col("_n") / F.lit(n_dates) <= max_null_share).select("feature").collect()]
+            .where((n_dates - F.col("_n")) / F.lit(n_dates) <= max_null_share).select("feature").collect()]
     panel = panel.where(F.col("feature").isin(kept) & F.col("value").isNotNull())
     full = panel.groupBy("trade_date").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == len(kept))
     return panel.join(full.select("trade_date"), "trade_date", "left_semi")

@@ -12,7 +12,8 @@ from quantfold.session import scratch_path
 from quantfold.streaming import alerts as S
 from quantfold.sources.tables import read_table
 
-TXN_GLOB = "card_txns.parquet"
+# The table is a file or a folder of files; only a pattern lets a stream read either.
+TXN_GLOB = "card_txns.parquet*"
 
 
 def txn_stream_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,12 +33,14 @@ def build_session(app: str = "quantfold", cores: int | str = "*", shuffle_partit
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and stream state, read from ``spark.checkpoint.dir``.
 
-    On a cluster this setting must name a folder every executor can reach. When it is
-    unset (a local session), a fresh folder under the system temp directory is chosen
-    and recorded in the session, so later calls agree.
+    On a cluster this setting must name a folder every executor can reach. Without it a
+    cluster session is refused, while a local one gets a fresh folder under the system
+    temp directory, recorded in the session, so that later calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         base = os.environ.get("TMPDIR", "/tmp")
         root = os.path.join(base, f"quantfold-ckpt-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", root)

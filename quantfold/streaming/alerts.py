@@ -25,17 +25,17 @@ from quantfold.sources.tables import SCHEMAS
 
 
 def read_txn_stream(spark: SparkSession, folder: str, file_glob: str = "card_txns*.parquet",
-                    files_per_batch: int | None = None, dedup_horizon: str = "1 hour") -> DataFrame:
+                    files_per_batch: int | None = None) -> DataFrame:
     """Card transactions as a stream, copies removed, with UTC ``ingest_time``.
 
-    Copies are exact re-deliveries, so they share ``ingest_ts``; deduplicating within
-    a watermark on it bounds the state to ``dedup_horizon`` of traffic.
+    ``file_glob`` names files or folders of Parquet files. No watermark applies, as it
+    would drop rows of files that are delivered late; the ids seen stay in the stream's state.
     """
-    r = spark.readStream.schema(SCHEMAS["card_txns"]).option("pathGlobFilter", file_glob)
+    r = spark.readStream.schema(SCHEMAS["card_txns"])
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    s = r.parquet(folder).withColumn("ingest_time", F.col("ingest_ts").cast("timestamp"))
-    return s.withWatermark("ingest_time", dedup_horizon).dropDuplicatesWithinWatermark(["txn_id"])
+    s = r.parquet(f"{folder}/{file_glob}").withColumn("ingest_time", F.col("ingest_ts").cast("timestamp"))
+    return s.dropDuplicates(["txn_id"])
 
 
 def _run(query) -> None:

@@ -56,7 +56,7 @@ def test_local_outlier_factor_matches_brute_force(spark):
         order = cand[np.lexsort((ids[cand], d[r, cand]))][:5]
         nbrs[r] = order
     kdist = {r: d[r, nbrs[r][-1]] for r in range(len(x))}
-    lrd = {r: 1 / (np.mean([max(kdist[o], d[r, o]) for o in nbrs[r]]) + 1e-10) for r in range(len(x))}
+    lrd = {r: 1 / (np.mean([max(kdist[o], d[r, o]) for o in nbrs[r]])) for r in range(len(x))}
     for r in range(len(x)):
         want = np.mean([lrd[o] / lrd[r] for o in nbrs[r]])
         assert np.isclose(got[ids[r]], want, rtol=1e-9)

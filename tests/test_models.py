@@ -166,21 +166,19 @@ def test_propagation_matches_dense_normalised_adjacency(spark):
 
 
 def test_routing_rules(spark):
+    names = spark.createDataFrame([("macro", "Consumer price index"), ("macro", "Inflation"), ("fundamentals", "Net margin"),
+                                   ("fundamentals", "Price to earnings")], "collection string, name string")
     # Questions made up for the test.
-    rows = [(1, "What is the GDP outlook?", []), (2, "Compare AAPL and MSFT", ["AAPL", "MSFT"]),
-            (3, "Should I buy TSLA?", ["TSLA"]), (4, "Is NVDA overbought on RSI?", ["NVDA"]),
-            (5, "Give me an analysis of IBM", ["IBM"]), (6, "hello", []), (7, "", [])]
+    rows = [(1, "Where is INFLATION heading?", []), (2, "Compare the margin of AAPL and MSFT", ["AAPL", "MSFT"]), (3, "What price?", []),
+            (4, "marginal gains", []), (5, None, [])]
     q = spark.createDataFrame(rows, "question_id long, text string, tickers array<string>")
-    got = {r["question_id"]: (r["query_type"], r["collections"]) for r in routing.route_questions(q).collect()}
-    assert got[1][0] == "macro" and got[1][1] == ["macro", "news"]
-    assert got[2][0] == "comparison"
-    assert got[3][0] == "recommendation"
-    assert got[4][0] == "momentum"
-    assert got[5][0] == "earnings"
-    assert got[6][0] == "news" and got[7][0] == "news"
-    subs = routing.expand_questions(routing.route_questions(q)).where(F.col("question_id") == 2).collect()
+    routed = routing.route_questions(q, routing.collection_vocabulary(names))
+    got = {r["question_id"]: (r["topics"], r["collections"]) for r in routed.collect()}
+    assert got == {1: (["inflation"], ["macro", "news"]), 2: (["margin"], ["fundamentals", "news"]), 3: ([], ["news"]),
+                   4: ([], ["news"]), 5: ([], ["news"])}
+    subs = routing.expand_questions(routed).where(F.col("question_id") == 2).collect()
     assert [r["sub_text"] for r in sorted(subs, key=lambda r: r["sub_id"])] == [
-        "Compare AAPL and MSFT", "AAPL earnings results", "MSFT earnings results"]
+        "Compare the margin of AAPL and MSFT", "AAPL margin", "MSFT margin"]
 
 
 def test_latent_embedding_matches_numpy_pca_on_training_dates(spark):

@@ -81,3 +81,19 @@ def test_ingest_survives_restart_and_matches_single_run(spark, sf_dir, tmp_path)
     assert got.count() == got.select("txn_id").distinct().count() == whole.count()
     diff = got.select(*S.INGEST_COLUMNS).exceptAll(whole)
     assert diff.count() == 0
+
+
+def test_table_as_folder_and_a_file_delivered_late(spark, sf_dir, tmp_path):
+    table = spark.read.parquet(f"{sf_dir}/card_txns.parquet")
+    # By time of ingestion, the first quarter of the rows arrives last.
+    parts = table.orderBy("ingest_ts").toPandas()
+    cuts = [0, len(parts) // 4, len(parts) // 2, len(parts)]
+    folder = tmp_path / "card_txns.parquet"
+    folder.mkdir()
+    for name, k in (("a", 1), ("b", 2), ("c", 0)):
+        rows = spark.createDataFrame(parts.iloc[cuts[k] : cuts[k + 1]], table.schema).coalesce(1)
+        rows.write.parquet(str(tmp_path / name))
+        next((tmp_path / name).glob("part-*.parquet")).rename(folder / f"{name}.parquet")
+    target = str(tmp_path / "out")
+    S.ingest_transactions(spark, str(tmp_path), target, f"{target}-ckpt", "card_txns.parquet", files_per_batch=1)
+    assert spark.read.parquet(target).count() == table.select("txn_id").distinct().count()
