@@ -16,7 +16,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from quantfold.llm.words import mix, slices
 
 LENGTH, _TRIGGER = 50, 24
 _FACTORS = mix(np.arange(101, 109, dtype=np.uint64)) | np.uint64(1)
-_PHRASES = "trigger int, phrase binary, doc_id long, text_key int, start int"
+_PHRASES = pa.schema([("phrase", pa.binary()), ("doc_id", pa.int64()), ("text_key", pa.int32()), ("start", pa.int32())])
 _COVERED = "doc_id long, text_key int, first int, last int"
 
 
@@ -85,30 +84,46 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"trigger": np.unique(found[1:][found[1:] == found[:-1]]).astype(np.int64) | (number << 32)})
 
 
-def _sent(wanted):
-    """The phrases with triggers that occur again."""
+def _sent(wanted, ranges: int):
+    """The phrases with triggers that occur again, as a compressed table for each range of triggers.
+
+    A table is sorted by trigger, so that copies of a phrase stand together and take little space.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
         for batch in batches:
             texts, ids, keys = _texts(batch), *(batch.column(c).to_numpy() for c in ("doc_id", "text_key"))
+            found, cut = [(np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 2)], []
             for a, b in slices(texts):
                 trigger, owner, first, last = phrases(texts[a:b])
                 keep = wanted.value.holds(trigger >> np.uint64(24))
                 trigger, owner, first, last = trigger[keep], owner[keep] + a, first[keep], last[keep]
-                cut = [texts[t][i : j + LENGTH] for t, i, j in zip(owner.tolist(), first.tolist(), last.tolist())]
-                columns = [(trigger >> np.uint64(32)).astype(np.uint32).view(np.int32), pa.array(cut, pa.binary()), ids[owner], keys[owner], first.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["trigger", "phrase", "doc_id", "text_key", "start"])
+                cut += [texts[t][i : j + LENGTH] for t, i, j in zip(owner.tolist(), first.tolist(), last.tolist())]
+                found.append((trigger, owner, first))
+            trigger, owner, first = (np.concatenate(x) for x in zip(*found))
+            number = (trigger >> np.uint64(32)) % np.uint64(ranges)
+            order = np.lexsort((trigger, number))
+            table = pa.record_batch([pa.array(cut, pa.binary()), pa.array(ids[owner]), pa.array(keys[owner]), pa.array(first.astype(np.int32))], schema=_PHRASES).take(pa.array(order))
+            numbers, starts = np.unique(number[order], return_index=True)
+            for n, a, b in zip(numbers.tolist(), starts, np.append(starts[1:], len(order))):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, _PHRASES, options=options) as out:
+                    out.write_batch(pa.concat_batches([table.slice(a, b - a)]))
+                yield pa.RecordBatch.from_pydict({"range": pa.array([n], pa.int32()), "phrases": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
     return run
 
 
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The places of phrases whose 50-byte strings also start in a smaller document."""
-    table = pa.Table.from_batches(batches, pa.schema([("trigger", pa.int32()), ("phrase", pa.binary()), ("doc_id", pa.int64()), ("text_key", pa.int32()), ("start", pa.int32())]))
-    for part in range(4):  # by trigger, to hold the suffixes of a quarter of the phrases at a time
-        some = table.filter(pc.equal(pc.bit_wise_and(table["trigger"], 3), part))
-        if len(some):
-            yield _again(some)
+    """The places of phrases whose 50-byte strings also start in a smaller document, range by range."""
+    parts: dict[int, list[bytes]] = {}
+    for batch in batches:
+        for number, sent in zip(*(c.to_pylist() for c in batch.columns)):
+            parts.setdefault(number, []).append(sent)
+    while parts:
+        _, sent = parts.popitem()
+        yield _again(pa.concat_tables([pa.ipc.open_stream(part).read_all() for part in sent]))
 
 
 def _again(table: pa.Table) -> pa.RecordBatch:
@@ -168,7 +183,8 @@ def without_repeated_strings(docs: DataFrame, bits: int = 26) -> DataFrame:
     known = docs.where("doc_id IS NOT NULL")
     triggers = known.select("text").mapInArrow(_triggers, "range int, hashes binary").repartition("range").mapInArrow(_repeated, "trigger long")
     wanted = docs.sparkSession.sparkContext.broadcast(HashFilter(triggers, bits))
-    covered = known.mapInArrow(_sent(wanted), _PHRASES).repartition("trigger").mapInArrow(_covered, _COVERED)
+    ranges = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    covered = known.mapInArrow(_sent(wanted, ranges), "range int, phrases binary").repartition("range").mapInArrow(_covered, _COVERED)
     places = saved(covered.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("places")), "places")
     touched = docs.sparkSession.sparkContext.broadcast(HashFilter(places.select(F.col("doc_id"))))
 
