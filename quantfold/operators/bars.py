@@ -59,6 +59,11 @@ def daily_closes(bars: DataFrame) -> DataFrame:
     return latest.select("symbol", "trade_date", F.when(close > 0, close).alias("close"))
 
 
+def finite_closes(closes: DataFrame) -> DataFrame:
+    """Treat infinite and not-a-number closes as missing too."""
+    return closes.withColumn("close", F.when(F.col("close") < float("inf"), F.col("close")))
+
+
 def with_returns(closes: DataFrame, key: str = "symbol", order: str = "trade_date") -> DataFrame:
     """Add ``ret`` (simple) and ``log_ret`` against the previous row of the key."""
     prev = F.lag("close").over(by_symbol(key, order))

@@ -193,3 +193,27 @@ def fill_both_ways(closes: DataFrame, lo, hi) -> DataFrame:
     ahead = F.first("close", ignorenulls=True).over(
         by_symbol().rowsBetween(0, Window.unboundedFollowing))
     return aligned.withColumn("close_filled", F.coalesce(back, ahead))
+
+
+def robust_scale(rows: DataFrame, features: list[str], train: int = 70, val: int = 15,
+                 limit: float = 10.0) -> DataFrame:
+    """Split each symbol's rows by time and scale ``features`` by its training part.
+
+    The first ``train`` percent of a symbol's rows are 'train', the next ``val`` percent
+    'val', the rest 'test'. Each feature loses its training median, is divided by its
+    training interquartile range (1 when that is 0) and limited to +-``limit``. Symbols
+    without a training row are left out.
+    """
+    whole = Window.partitionBy("symbol")
+    n, pos = F.count(F.lit(1)).over(whole), F.row_number().over(by_symbol())
+    n_train, n_val = F.floor(n * train / 100), F.floor(n * val / 100)
+    part = F.when(pos <= n_train, "train").when(pos <= n_train + n_val, "val").otherwise("test")
+    split = rows.dropna(subset=features).withColumn("_kept", n_train > 0).withColumn("split", part).where("_kept")
+    quartiles = split.where(F.col("split") == "train").groupBy("symbol").agg(
+        *[F.percentile(c, F.array(*map(F.lit, (0.25, 0.5, 0.75)))).alias(f"_q_{c}") for c in features])
+    out = split.join(quartiles, "symbol")
+    for c in features:
+        q = F.col(f"_q_{c}")
+        spread = F.when(q[2] > q[0], q[2] - q[0]).otherwise(1.0)
+        out = out.withColumn(c, F.greatest(F.least((F.col(c) - q[1]) / spread, F.lit(limit)), F.lit(-limit)))
+    return out.drop("_kept", *[f"_q_{c}" for c in features])

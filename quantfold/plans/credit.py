@@ -11,13 +11,20 @@ from quantfold.operators import credit as C
 from quantfold.operators import evaluate as E
 from quantfold.operators.stats import describe_columns
 from quantfold.session import scratch_path
-from quantfold.sources.tables import SCHEMAS, read_table
+from quantfold.sources.tables import SCHEMAS, read_table, require_columns, table_path
 
 CATEGORICAL = ["grade", "home_ownership", "verification_status", "purpose", "emp_length"]
 NUMERIC = [f.name for f in SCHEMAS["loans"].fields if f.dataType.typeName() == "double"]
 
 
+# Without these columns a loan can't be labelled, dated or described.
+REQUIRED = ["loan_id", "issue_d", "loan_status", "loan_amnt", "term", "int_rate", "revol_util", "emp_length",
+            "applicant_age"]
+
+
 def _prepared(spark: SparkSession, root: str) -> DataFrame:
+    # The declared schema would read an absent column as nulls, so the file's own is checked.
+    require_columns(spark.read.parquet(table_path(root, "loans")), REQUIRED)
     return C.prepare_loans(read_table(spark, root, "loans"))
 
 
@@ -89,6 +96,18 @@ def score_counterfactuals(spark: SparkSession, root: str) -> DataFrame:
     return C.counterfactual_steps(filled, linear_default_score, CF_FEATURES, stds)
 
 
+def loan_what_if(spark: SparkSession, root: str, scenarios: dict[str, dict] | None = None,
+                 score_fn=linear_default_score, features: list[str] = CF_FEATURES) -> DataFrame:
+    """How each loan's default score and risk band move when some of its fields change.
+
+    By default, each scenario sets one feature to its median over the training loans.
+    """
+    prep = _prepared(spark, root)
+    medians = C.fit_medians(prep.where(C.train_mask()), features)
+    scenarios = scenarios or {f: {f: medians[f]} for f in features}
+    return C.what_if(prep, scenarios, score_fn, features, medians)
+
+
 AGREE_FEATURES = ["dti", "annual_inc", "int_rate_pct", "revol_util_pct", "loan_amnt"]
 METHOD_A = [0.8, -0.5, 1.0, 0.3, 0.2]
 METHOD_B = [0.7, -0.6, 0.9, 0.5, 0.1]

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quantfold.functions.stats import pair_count, safe_corr
+from quantfold.functions.stats import SQRT_ANNUAL, pair_count, safe_corr
 from quantfold.operators import bars as B
 from quantfold.operators import recursive, stats, timeseries
+from quantfold.operators.forecast import forecast_with_interval
 from quantfold.sources.tables import read_table
 
 BENCHMARK = "MKTX"
@@ -209,7 +210,10 @@ def annual_moments(spark: SparkSession, root: str) -> DataFrame:
     b = rets.select(F.col("symbol").alias("symbol_b"), "trade_date", F.col("ret").alias("y"))
     cov = (a.join(b, "trade_date").groupBy("symbol_a", "symbol_b")
            .agg((F.covar_samp("x", "y") * 252).alias("cov")))
-    return (cov.join(means.withColumnRenamed("symbol", "symbol_a"), "symbol_a", "left")
+    # Pairs without a common date have no covariance, but still a row.
+    names = means.select(F.col("symbol").alias("symbol_b"))
+    pairs = means.withColumnRenamed("symbol", "symbol_a").crossJoin(names)
+    return (pairs.join(cov, ["symbol_a", "symbol_b"], "left")
                .select("symbol_a", "symbol_b", "mean_a", "cov"))
 
 
@@ -247,3 +251,56 @@ def recent_price_summary(spark: SparkSession, root: str, as_of=None, days: int =
 
 def return_histogram(spark: SparkSession, root: str, bins: int = 60) -> DataFrame:
     return stats.equal_width_histogram(_returns(spark, root), ["symbol"], "ret", bins)
+
+
+def rolling_sharpe(spark: SparkSession, root: str, window: int = 63, rf: float = 0.04) -> DataFrame:
+    """How each symbol's risk-adjusted return has moved over time."""
+    rets = B.with_returns(B.finite_closes(_closes(spark, root)))
+    return stats.rolling_sharpe(rets, window, rf).select("symbol", "trade_date", "sharpe")
+
+
+def robust_scaled_features(spark: SparkSession, root: str) -> DataFrame:
+    """Return features ready for model training: split by time, scaled without looking ahead."""
+    names = ["log_ret_1", "log_ret_5", "log_ret_21", "mom_5", "mom_21"]
+    scaled = timeseries.robust_scale(log_return_features(spark, root), names)
+    return scaled.select("symbol", "trade_date", "split", *names)
+
+
+def technical_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's latest indicators, as figures and as one line for a reader or a prompt."""
+    closes = B.finite_closes(_closes(spark, root)).where(F.col("close").isNotNull())
+    w = B.by_symbol()
+    rows = B.with_returns(closes)
+    for n in (1, 5, 20):
+        rows = rows.withColumn(f"return_{n}d", F.col("close") / F.lag("close", n).over(w) - 1)
+    month = B.rows_back(20)
+    vol = F.when(F.count("log_ret").over(month) == 20, F.stddev_samp("log_ret").over(month) * SQRT_ANNUAL)
+    rows = rows.withColumn("volatility_20d", vol)
+    newest_first = Window.partitionBy("symbol").orderBy(F.col("trade_date").desc())
+    year = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= 252)
+    year = year.withColumn("_drop", F.col("close") / F.max("close").over(B.cumulative()) - 1)
+    figures = ["return_1d", "return_5d", "return_20d", "volatility_20d"]
+    latest = year.groupBy("symbol").agg(F.max_by(F.struct("trade_date", *figures), "trade_date").alias("r"),
+                                        F.min("_drop").alias("max_drawdown_1y")).select("symbol", "r.*", "max_drawdown_1y")
+    trend = recursive.trend_oscillators(closes).groupBy("symbol").agg(
+        F.max_by(F.struct((F.col("rsi") * 100).alias("rsi"), "macd", "macd_signal"), "trade_date").alias("t"))
+    out = latest.join(trend.select("symbol", "t.*"), "symbol").withColumn(
+        "rsi_label", F.when(F.col("rsi") < 30, "oversold").when(F.col("rsi") > 70, "overbought")
+        .when(F.col("rsi").isNotNull(), "neutral"))
+
+    def shown(name: str, pattern: str, factor: int = 1) -> F.Column:
+        return F.when(F.col(name).isNotNull(), F.format_string(pattern, F.col(name) * factor)).otherwise("N/A")
+
+    parts = [F.col("symbol"), F.lit(": RSI "), shown("rsi", "%.1f"), F.lit(" ("), F.coalesce("rsi_label", F.lit("N/A")),
+             F.lit("), MACD "), shown("macd", "%.5f"), F.lit(" with signal "), shown("macd_signal", "%.5f")]
+    for name, label in [("return_1d", "1-day return"), ("return_5d", "5-day return"), ("return_20d", "20-day return"),
+                        ("volatility_20d", "volatility"), ("max_drawdown_1y", "worst drawdown in a year")]:
+        parts += [F.lit(f", {label} "), shown(name, "%.2f%%", 100)]
+    return out.select("symbol", "trade_date", "rsi", "rsi_label", "macd", "macd_signal", "return_1d", "return_5d",
+                      "return_20d", "volatility_20d", "max_drawdown_1y", F.concat(*parts).alias("line"))
+
+
+def next_close_forecast(spark: SparkSession, root: str, coverage: int = 95) -> DataFrame:
+    """What each symbol's next close may be, with an interval that held-out errors support."""
+    examples = timeseries.lag_features(B.finite_closes(_closes(spark, root)))
+    return forecast_with_interval(examples, ["lag_1", "lag_2", "lag_3"], "target", coverage)

@@ -101,7 +101,10 @@ def question_tickers(spark: SparkSession, root: str, stop: list[str] | None = No
 
 
 def citation_check(spark: SparkSession, root: str) -> DataFrame:
-    a = read_table(spark, root, "model_answers")
+    return _citations(read_table(spark, root, "model_answers"))
+
+
+def _citations(a: DataFrame) -> DataFrame:
     n = F.size("source_ids")
     has = F.col("source_ids").isNotNull()
     cited = F.when(has, cited_sources("response", n)).otherwise(F.array().cast("array<int>"))
@@ -115,7 +118,10 @@ def citation_check(spark: SparkSession, root: str) -> DataFrame:
 
 def structured_answer_fields(spark: SparkSession, root: str) -> DataFrame:
     """Summary, key points and signal read from the JSON object embedded in each answer."""
-    a = read_table(spark, root, "model_answers")
+    return _answer_fields(read_table(spark, root, "model_answers")).drop("stated_confidence")
+
+
+def _answer_fields(a: DataFrame) -> DataFrame:
     fenced = F.regexp_extract("response", r"(?s)```json(.*?)```", 1)
     braces = F.regexp_extract("response", r"(?s)(\{.*\})", 1)
     cand = F.when(F.col("response").rlike(r"(?s)```json.*?```"), F.trim(fenced)).otherwise(braces)
@@ -134,7 +140,8 @@ def structured_answer_fields(spark: SparkSession, root: str) -> DataFrame:
                     F.when(is_obj, summary).otherwise(F.trim("response")).alias("summary"),
                     F.when(is_obj, F.coalesce(kp, F.array().cast("array<string>")))
                      .otherwise(F.array().cast("array<string>")).alias("key_points"),
-                    F.when(is_obj, signal).otherwise(F.lit("neutral")).alias("signal"))
+                    F.when(is_obj, signal).otherwise(F.lit("neutral")).alias("signal"),
+                    F.when(is_obj, F.try_variant_get("_v", "$.confidence", "string")).alias("stated_confidence"))
 
 
 def user_positions_context(spark: SparkSession, root: str, user_id: int | None = None) -> DataFrame:
@@ -302,3 +309,78 @@ def answer_report(spark: SparkSession, root: str) -> DataFrame:
                    F.count_if(F.col("confidence") == "high").alias("n_high"),
                    F.count_if(F.col("confidence") == "medium").alias("n_medium"),
                    F.count_if(F.col("confidence") == "low").alias("n_low"))
+
+
+def _question_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """(question_id, ticker, symbol): tickers named in a question that belong to a listed
+    security, written in full or without the exchange suffix."""
+    listed = read_table(spark, root, "securities").select(
+        "symbol", F.explode(F.array_distinct(F.array("symbol", F.substring_index("symbol", ".", 1)))).alias("ticker"))
+    named = question_tickers(spark, root).select("question_id", F.explode("tickers").alias("ticker"))
+    return named.join(listed, "ticker").select("question_id", "ticker", "symbol").distinct()
+
+
+def filtered_news_search(spark: SparkSession, root: str, date_from: str = "2020-01-01", k: int = 15) -> DataFrame:
+    """The best news for each question among documents about its tickers, from ``date_from`` (UTC) on.
+
+    The filters apply before the cut to ``k``, and scores still rest on the whole collection.
+    A question that names no listed ticker searches all documents.
+    """
+    docs = _news(spark, root)
+    postings, terms, stats = RT.bm25_index(docs)
+    recent = docs.where(F.col("published_at") >= F.lit(date_from).cast("timestamp_ntz")).select(
+        "doc_id", "ticker", "published_at")
+    wanted = _question_symbols(spark, root).groupBy("question_id").agg(F.sort_array(F.collect_set("ticker")).alias("wanted"))
+    questions = _questions(spark, root).join(wanted, "question_id", "left")
+    about = F.col("wanted").isNull() | F.exists(
+        "wanted", lambda t: (F.col("ticker") == t) | F.col("ticker").startswith(F.concat(t, F.lit("."))))
+    hits = RT.bm25_search(questions, (postings.join(recent.drop("published_at"), "doc_id"), terms, stats), k,
+                          carry=("wanted",), condition=about)
+    return hits.join(recent, "doc_id").select("question_id", "rank", "doc_id", "ticker", "published_at", "score")
+
+
+def conversation_history(spark: SparkSession, root: str, n_turns: int = 6) -> DataFrame:
+    """The last ``n_turns`` turns of a user's conversation before each question, oldest first.
+
+    Of several answers to an earlier question, the latest given before the new question
+    counts. Every earlier question is a turn, so at most ``n_turns`` of them are looked at.
+    """
+    q = read_table(spark, root, "questions").select("question_id", "user_id", "asked_at", "text")
+    order = Window.partitionBy("user_id").orderBy("asked_at", "question_id")
+    earlier = F.collect_list(F.struct(F.col("question_id").alias("earlier_id"), F.col("text").alias("earlier_text")))
+    q = q.select("question_id", "user_id", "asked_at", earlier.over(order.rowsBetween(-n_turns, -1)).alias("earlier"))
+    pairs = q.select("question_id", "asked_at", F.posexplode("earlier").alias("place", "e")).select(
+        "question_id", "asked_at", "place", "e.*")
+    answers = read_table(spark, root, "model_answers").select(
+        F.col("question_id").alias("earlier_id"), "answer_id", "created_at", "response")
+    given = pairs.join(answers, "earlier_id").where(F.col("created_at") < F.col("asked_at"))
+    latest = given.groupBy("question_id", "place").agg(
+        F.max_by("response", F.struct("created_at", "answer_id")).alias("response"))
+    said = F.array_compact(F.array(F.concat(F.lit("User: "), F.coalesce("earlier_text", F.lit(""))),
+                                   F.concat(F.lit("Assistant: "), F.col("response"))))
+    turns = pairs.join(latest, ["question_id", "place"], "left").groupBy("question_id").agg(
+        F.array_sort(F.collect_list(F.struct("place", said.alias("said")))).alias("t"))
+    spoken = F.flatten(F.transform("t", lambda t: t["said"]))
+    last = F.when(F.size(spoken) > n_turns, F.slice(spoken, -n_turns, n_turns)).otherwise(spoken)
+    out = q.select("question_id", "user_id").join(turns.select("question_id", last.alias("turns")), "question_id", "left")
+    out = out.withColumn("turns", F.coalesce("turns", F.array().cast("array<string>")))
+    return out.select("question_id", "user_id", F.size("turns").alias("n_turns"), "turns")
+
+
+def ticker_signals(spark: SparkSession, root: str) -> DataFrame:
+    """What the latest stored answer about each listed security advises, how sure it is, and
+    how many news documents there are on it."""
+    answers = read_table(spark, root, "model_answers")
+    about = _question_symbols(spark, root).select("question_id", "symbol").distinct()
+    latest = answers.select("question_id", "answer_id", "created_at").join(about, "question_id").groupBy("symbol").agg(
+        F.max(F.struct("created_at", "answer_id")).alias("a")).select("symbol", "a.answer_id")
+    chosen = answers.join(latest.select("answer_id").distinct(), "answer_id", "left_semi")
+    fields = _answer_fields(chosen).join(_citations(chosen), "answer_id").select(
+        "answer_id", "signal", F.coalesce("stated_confidence", "confidence").alias("word"))
+    news = _news(spark, root).groupBy(F.col("ticker").alias("symbol")).agg(F.count(F.lit(1)).alias("news_count"))
+    out = (read_table(spark, root, "securities").select("symbol").join(latest, "symbol", "left")
+           .join(fields, "answer_id", "left").join(news, "symbol", "left"))
+    sure = (F.when(F.col("answer_id").isNull(), 0.0).when(F.col("word") == "high", 0.9)
+            .when(F.col("word") == "medium", 0.6).otherwise(0.3))
+    return out.select("symbol", "answer_id", F.coalesce("signal", F.lit("neutral")).alias("signal"),
+                      sure.alias("confidence"), F.coalesce("news_count", F.lit(0)).cast("long").alias("news_count"))

@@ -377,3 +377,30 @@ def soft_regime_allocation(spark: SparkSession, root: str, min_confidence: float
     under ``min_confidence``."""
     labels = hmm_regime_detection(spark, root).where(F.col("symbol") == BENCHMARK)
     return soft_allocation(labels.select("trade_date", "proba"), R.allocation_table(spark), min_confidence)
+
+
+def turbulence_model(rets: DataFrame, wide: float = 1.5, narrow: float = 0.75, stay: float = 0.95) -> DataFrame:
+    """A two-state model per symbol, turbulent (0) and calm (1), set from its return deviation."""
+    s = F.coalesce(F.stddev_samp("log_ret"), F.lit(0.0))
+    variances = [F.pow(F.greatest(s * k, F.lit(1e-4)), 2) for k in (wide, narrow)]
+    mean = F.avg("log_ret")
+
+    def doubles(*values: float) -> F.Column:
+        return F.array(*[F.lit(float(v)) for v in values])
+
+    return rets.groupBy(F.col("symbol").alias("series")).agg(
+        F.lit(2).alias("k"), doubles(0).alias("center"), doubles(1).alias("scale"), doubles(0.5, 0.5).alias("start"),
+        doubles(stay, 1 - stay, 1 - stay, stay).alias("trans"), F.array(mean, mean).alias("means"),
+        F.array(*variances).alias("covs"))
+
+
+def regime_path_decoding(spark: SparkSession, root: str, model: DataFrame | None = None) -> DataFrame:
+    """Which stretches of each symbol's history were turbulent, seen from its end.
+
+    ``model`` holds one row of hidden Markov parameters per symbol over ``log_ret``, as
+    ``hmm.fit_hmm`` returns them; without it, :func:`turbulence_model` sets them.
+    """
+    rets = B.with_returns(B.finite_closes(B.daily_closes(read_table(spark, root, "price_bars"))))
+    rets = rets.where(F.col("log_ret").isNotNull())
+    path = hmm.decode_hmm(rets, turbulence_model(rets) if model is None else model, ["log_ret"], key="symbol")
+    return path.withColumnRenamed("series", "symbol")
