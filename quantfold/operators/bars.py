@@ -59,6 +59,15 @@ def daily_closes(bars: DataFrame) -> DataFrame:
     return latest.select("symbol", "trade_date", F.when(close > 0, close).alias("close"))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` for work that is long per row, such as fitting a model per group.
+
+    Adaptive execution merges partitions that are small in bytes, however much work their
+    rows mean. With an explicit number it leaves them apart.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def finite_closes(closes: DataFrame) -> DataFrame:
     """Treat infinite and not-a-number closes as missing too."""
     return closes.withColumn("close", F.when(F.col("close") < float("inf"), F.col("close")))

@@ -12,6 +12,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from quantfold.operators.bars import spread
+
 
 def tree_predictions(x: np.ndarray, y: np.ndarray, new: np.ndarray, depth: int, min_leaf: int) -> np.ndarray:
     """Fit one regression tree on (x, y) by least squares and predict the rows of ``new``."""
@@ -76,5 +78,5 @@ def forecast_with_interval(examples: DataFrame, inputs: list[str], target: str,
             out["upper"] = out["prediction"] + errors[k - 1]
         return out
 
-    return examples.select("symbol", "trade_date", *inputs, target).groupBy("symbol").applyInPandas(
+    return spread(examples.select("symbol", "trade_date", *inputs, target), "symbol").groupBy("symbol").applyInPandas(
         run, "symbol string, trade_date date, part string, actual double, prediction double, lower double, upper double")

@@ -187,6 +187,26 @@ def tree_attributions(spark: SparkSession, root: str) -> DataFrame:
                .select("loan_id", "a.feature", "a.shap", "base_value", "output"))
 
 
+def loan_decision_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Default scores of the newer loans with the main reasons for each, fit to tell an applicant.
+
+    The boosted trees are fitted on the loans issued before the cutoff. Their margin is
+    half the log-odds of default.
+    """
+    from quantfold.operators import explain as X
+    prep = _prepared(spark, root)
+    data = model_frame(prep).select("loan_id", "label", "split", "features").cache()
+    train, new = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
+    trees, weights = X.parse_ensemble(fit_boosted_trees(train).toDebugString)
+    covers = X.node_covers(train, "features", trees)
+    att = X.tree_shap(new, "loan_id", "features", trees, weights, covers, len(MODEL_FEATURES)).select(
+        "id", (2 * F.col("base_value")).alias("base"), F.transform("shap", lambda v: 2 * v).alias("shap"))
+    numeric = [c for c in MODEL_FEATURES if not c.endswith("_code")]
+    good = C.fit_medians(prep.where(~C.train_mask() & (F.col("label") == 0)), numeric)
+    out = X.decision_reasons(att, MODEL_FEATURES, {f: float(v) for f, v in good.items() if v is not None})
+    return out.withColumnRenamed("id", "loan_id")
+
+
 SURROGATE_FEATURES = ["int_rate_pct", "annual_inc", "dti", "loan_amnt", "revol_util_pct", "fico_range_low",
                       "term_months", "emp_years", "installment", "open_acc"]
 

@@ -404,3 +404,22 @@ def regime_path_decoding(spark: SparkSession, root: str, model: DataFrame | None
     rets = rets.where(F.col("log_ret").isNotNull())
     path = hmm.decode_hmm(rets, turbulence_model(rets) if model is None else model, ["log_ret"], key="symbol")
     return path.withColumnRenamed("series", "symbol")
+
+
+def monthly_regime_vote(spark: SparkSession, root: str, threshold: float = 0.25) -> DataFrame:
+    """The market's state by a monthly vote of two models, bear at once when a crisis breaks out.
+
+    A crisis is a short-term volatility above ``threshold``. After one, the state stays bear
+    until the next vote.
+    """
+    rets = benchmark_returns(spark, root)
+    crises = R.crisis_regimes(rets, threshold).select("trade_date", (F.col("regime") == 0).alias("crisis"))
+    days = B.finite_closes(rets).where(F.col("close").isNotNull()).select("symbol", "trade_date", "close")
+    labels = ["kmeans_label", "hmm_label", "vote"]
+    voted = R.monthly_votes(days).select("symbol", "trade_date", F.struct(F.col("trade_date").alias("voted_on"), *labels).alias("v"))
+    rows = days.join(voted, ["symbol", "trade_date"], "left").join(crises, "trade_date", "left")
+    rows = rows.withColumn("v", F.last("v", ignorenulls=True).over(B.cumulative())).where(F.col("v").isNotNull())
+    rows = rows.select("symbol", "trade_date", "v.*", F.coalesce("crisis", F.lit(False)).alias("crisis"))
+    since = Window.partitionBy("symbol", "voted_on").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    alarm = F.max("crisis").over(since)
+    return rows.select("trade_date", *labels, "crisis", F.when(alarm, "bear").otherwise(F.col("vote")).alias("regime"))

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quantfold.operators import hmm
+from quantfold.operators import graph, hmm
+from quantfold.operators import regimes as R
 from quantfold.plans import credit, market, news, regimes
 from quantfold.sources.tables import read_table
 
@@ -95,3 +96,53 @@ def test_loans_without_a_required_column_are_refused(spark, sf_dir, tmp_path):
     read_table(spark, sf_dir, "loans").drop("int_rate").write.parquet(str(tmp_path / "loans.parquet"))
     with pytest.raises(ValueError, match="int_rate"):
         credit.loan_preparation(spark, str(tmp_path))
+
+
+def test_loan_reasons_add_up_and_rank_by_size(spark, sf_dir):
+    out = credit.loan_decision_reasons(spark, sf_dir).toPandas()
+    prep = credit._prepared(spark, sf_dir).toPandas()
+    new = prep[prep["issue_d"].astype(str) >= "2019-01-01"]
+    assert set(out["loan_id"]) == set(new["loan_id"])
+    for _, loan in out.sort_values("rank").groupby("loan_id"):
+        score = loan["score"].iloc[0]
+        assert np.isclose(loan["contribution"].sum() + loan["rest"].iloc[0], np.log(score / (1 - score)))
+        assert (loan["contribution"].abs().diff().dropna() <= 1e-12).all()
+        assert list(loan["rank"][:6]) == [1, 2, 3, 4, 5, 6]
+        assert score >= 0.5 or (len(loan) == 6 and loan["good_value"].isna().all())
+    good = out.dropna(subset=["good_value"])
+    medians = new[new["label"] == 0]
+    for row in good.itertuples():
+        assert row.contribution > 0 and np.isclose(row.good_value, medians[row.feature].astype(float).median())
+
+
+def test_attention_against_plain_numpy(spark):
+    nodes = spark.createDataFrame([("a", 1.0, 0.0), ("b", -2.0, 1.0), ("c", 0.5, 3.0), ("alone", 9.0, 9.0)], "symbol string, p double, q double")
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c"), ("c", "b"), ("a", "unlisted")], "src string, dst string")
+    rng = np.random.default_rng(1)
+    heads = [(rng.normal(size=(3, 2)), rng.normal(size=3), rng.normal(size=3)) for _ in range(2)]
+    got = {(r["head"], r.dst, r.src): r.attention for r in graph.attend(nodes, edges, ["p", "q"], heads).collect()}
+    x = {r.symbol: np.array([r.p, r.q]) for r in nodes.collect()}
+    into = {"a": "ab", "b": "abc", "c": "bc"}
+    for h, (w, a, b) in enumerate(heads):
+        for dst, sources in into.items():
+            raw = np.array([a @ w @ x[s] + b @ w @ x[dst] for s in sources])
+            e = np.exp(np.where(raw < 0, 0.2 * raw, raw))
+            assert np.allclose([got[h, dst, s] for s in sources], e / e.sum())
+        assert got[h, "alone", "alone"] == 1
+    assert len(got) == 2 * (7 + 1)
+
+
+def test_monthly_vote_keeps_its_rules_and_ignores_later_rows(spark, sf_dir):
+    out = regimes.monthly_regime_vote(spark, sf_dir).toPandas().sort_values("trade_date").reset_index(drop=True)
+    days = regimes.benchmark_returns(spark, sf_dir).where("close IS NOT NULL").orderBy("trade_date")
+    assert len(out) == days.count() - 399
+    caution = {"bull": 0, "neutral": 1, "bear": 2}
+    named = out[["kmeans_label", "hmm_label", "vote"]].map(caution.get)
+    assert (named["vote"] == named[["kmeans_label", "hmm_label"]].max(axis=1)).all()
+    # The first window starts a block of its own, and so does each new month after it.
+    alarm = out.groupby(out["trade_date"].astype(str).str[:7])["crisis"].cummax()
+    assert (out["regime"] == out["vote"].where(~alarm, "bear")).all()
+    early = R.monthly_votes(days.limit(430).select("symbol", "trade_date", "close")).toPandas()
+    both = early.merge(out, on="trade_date")
+    assert len(both) == len(early) > 0 and (both["kmeans_label_x"] == both["kmeans_label_y"]).all()
+    assert (both["hmm_label_x"] == both["hmm_label_y"]).all()
