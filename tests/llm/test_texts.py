@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quantfold.llm.archives import archived_pages, payload_digest
 from quantfold.llm.chat import conversation_digests, escape, formatted_turns, unescape
+from quantfold.llm.components import connected_components
 from quantfold.llm.exact import EXACT_GROUPS_SQL, exact_groups, grouped
 from quantfold.llm.language import predicted_languages
 from quantfold.llm.leaks import benchmark_leaks, edit_distance_within
@@ -72,6 +73,15 @@ def test_similar_documents_match_all_pairs(docs, no_docs, texts):
     assert similar_documents(no_docs).count() == 0
 
 
+def test_chains_keep_one_root(spark):
+    rng = random.Random(5)
+    several = [rng.sample(range(100 * n, 101 * n), n) for n in range(5, 51, 5)]
+    for chains in ([[1, 4, 3, 5, 2]], several):
+        links = [link for chain in chains for link in zip(chain, chain[1:])]
+        found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+        assert sorted(map(tuple, found)) == sorted((node, min(chain)) for chain in chains for node in chain)
+
+
 def test_exact_groups_match_sql_and_spill(spark, docs, no_docs, texts):
     duckdb = pytest.importorskip("duckdb")
     documents = docs.select("doc_id", "text").toPandas()
