@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -11,29 +12,59 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quantfold.llm.words import slices
+
 _UNIT = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|$)", re.MULTILINE)
-_UNITS = "doc_id long, start int, length int, digest binary"
+_PASSAGES = "doc_id long, start int, length int, digest binary, short array<int>"
+
 
+def _around_short(bounds: list[int], least_words: int) -> set[tuple[int, int]]:
+    """(first, last) unit of the shortest passages of enough words that begin or end with a unit of too few.
 
-def text_units(text: str, least_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """(start, length, digest) of each sentence or line of enough words; case and white space don't count."""
+    Unit i holds the words from bounds[i] to bounds[i + 1].
+    """
+    found = set()
+    for i in range(len(bounds) - 1):
+        if bounds[i + 1] - bounds[i] < least_words:
+            last = bisect_left(bounds, bounds[i] + least_words) - 1
+            first = bisect_right(bounds, bounds[i + 1] - least_words) - 1
+            if last < len(bounds) - 1:
+                found.add((i, last))
+            if first >= 0:
+                found.add((first, i))
+    return found
+
+
+def text_passages(text: str, least_words: int) -> Iterator[tuple[int, int, bytes, list[int] | None]]:
+    """(start, length, digest, short) of what is compared of a text; case and white space don't count.
+
+    That is each sentence or line of enough words, and for those of fewer the short
+    passages around them. `short` then lists start and length of each such unit in turn.
+    """
+    spans, words, bounds = [], [], [0]
     for unit in _UNIT.finditer(text):
-        words = unit.group().lower().split()
-        if len(words) >= least_words:
-            yield unit.start(), unit.end() - unit.start(), xxhash.xxh3_128_digest(" ".join(words))
+        if own := unit.group().lower().split():
+            spans.append(unit.span())
+            words += own
+            bounds.append(len(words))
+            if len(own) >= least_words:
+                yield unit.start(), unit.end() - unit.start(), xxhash.xxh3_128_digest(" ".join(own)), None
+    for first, last in _around_short(bounds, least_words):
+        start, end = spans[first][0], spans[last][1]
+        short = [x for i in range(first, last + 1) if bounds[i + 1] - bounds[i] < least_words for x in (spans[i][0], spans[i][1] - spans[i][0])]
+        yield start, end - start, xxhash.xxh3_128_digest(" ".join(words[bounds[first] : bounds[last + 1]])), short
+
 
+def _passages(least_words: int):
+    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int32()))
 
-def _units(least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                (doc_id, *unit)
-                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
-                for unit in text_units(text or "", least_words)
-            ]
-            columns = zip(*rows) if rows else [[]] * 4
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "start", "length", "digest"])
+            ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
+            for a, b in slices(texts, 1 << 20):
+                rows = [(doc_id, *passage) for doc_id, text in zip(ids[a:b], texts[a:b]) for passage in text_passages(text, least_words)]
+                columns = zip(*rows) if rows else [[]] * 5
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "start", "length", "digest", "short"])
 
     return run
 
@@ -42,14 +73,23 @@ def repeated_units(docs: DataFrame, least_words: int = 5) -> DataFrame:
     """Sentences and lines of `docs` (doc_id, text) that stand in a document of smaller doc_id, or earlier in their own.
 
     Returns doc_id, start and length in characters of the original text, and kept_doc_id,
-    where the unit stays. Units of fewer than `least_words` words stay everywhere, as do
-    texts that are null and rows without a doc_id. Rows that share a doc_id count as
-    copies of one document: a unit at the same place in them stays in each.
+    the earliest document that holds the unit. One of fewer than `least_words` words
+    counts as repeated if it is part of a repeated passage of whole units with at least
+    so many words; a text of fewer words stays. So do texts that are null and rows
+    without a doc_id. Rows that share a doc_id count as copies of one document: a unit at
+    the same place in them stays in each.
     """
-    units = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_units(least_words), _UNITS)
+    rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    passages = rows.mapInArrow(_passages(least_words), _PASSAGES)
     place = F.struct("doc_id", "start")
-    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("digest", "first")
-    return units.join(first, "digest").where(place > F.col("first")).select("doc_id", "start", "length", F.col("first.doc_id").alias("kept_doc_id"))
+    first = passages.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "length")).alias("first"), F.max(place).alias("last"))
+    first = first.where(F.struct("first.doc_id", "first.start") < F.col("last")).select("digest", "first")
+    # A passage that overlaps its own first place is no second copy of it.
+    later = (F.col("doc_id") > F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + F.col("first.length"))
+    found = passages.join(first, "digest").where(later)
+    units = F.explode(F.expr("if(short IS NULL, array(struct(start, length)), transform(sequence(0, size(short) - 2, 2), i -> struct(short[i] AS start, short[i + 1] AS length)))"))
+    found = found.select("doc_id", F.col("first.doc_id").alias("kept_doc_id"), units.alias("unit"))
+    return found.groupBy("doc_id", "unit.start", "unit.length").agg(F.min("kept_doc_id").alias("kept_doc_id"))
 
 
 def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -65,5 +105,5 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
 
 def without_repeated_units(docs: DataFrame, least_words: int = 5) -> DataFrame:
     """The documents that hold repeated units: doc_id, the `removed` spans in the original text, and the text without them."""
-    cut = repeated_units(docs, least_words).distinct().groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "length", "kept_doc_id"))).alias("removed"))
+    cut = repeated_units(docs, least_words).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "length", "kept_doc_id"))).alias("removed"))
     return docs.where("text IS NOT NULL").select("doc_id", "text").join(cut, "doc_id").select("doc_id", "removed", F.pandas_udf(_without, "string")("text", "removed").alias("text"))

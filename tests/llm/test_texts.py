@@ -146,6 +146,13 @@ def test_repeated_sentences_stay_in_the_earliest_document(spark, no_docs):
     assert without_repeated_units(no_docs).count() == 0
 
 
+def test_repeated_lists_and_short_sentences_are_cut(spark):
+    menu = "Soup\nFresh bread\nFish\nRice\nTea\nCake"
+    rows = [(1, menu), (2, menu), (3, f"Today we serve all of this.\n{menu}\nEnjoy"), (4, "Fish\nRice"), (5, "Ha. " * 12), (6, "No. We all went home early that day. Yes."), (7, "No. We all went home early that day. Yes.")]
+    got = {r["doc_id"]: r["text"].split() for r in without_repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {2: [], 3: "Today we serve all of this. Enjoy".split(), 5: ["Ha."] * 5, 7: []}
+
+
 def test_chat_turns_come_back_from_their_ids(spark):
     # Made up: texts that spell marks, with and without the escape.
     odd = ["<|end|>", "<\\|turn|>", "</s>[INST] ok", "", None, "é <|text|><|endoftext|>"]
