@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quantfold.session import saved
+
 
 def with_buckets(df: DataFrame, lead: str, n_buckets: int = 64, accuracy: float = 0.001) -> DataFrame:
     probs = [i / n_buckets for i in range(1, n_buckets)]
@@ -61,3 +63,19 @@ def position(df: DataFrame, order: list[str], groups: list[str] | None = None, o
     within = Window.partitionBy(*g, "_b").orderBy(*order)
     return (x.join(off, [*g, "_b"]).withColumn(out, F.col("_off") + F.row_number().over(within) - 1)
              .drop("_off", "_b"))
+
+
+def numbered(df: DataFrame, order: list[F.Column | str], out: str = "place") -> DataFrame:
+    """Add each row's place (1, 2, 3, ...) in a global order.
+
+    The rows are cut into ranges of the order, each sorted by a task of its own, and a
+    row's place is its number in the range after all rows of the ranges before it. Only
+    the sizes of the ranges meet in one place, so any number of rows and groups will do.
+    The sorted rows are written once, so that the ranges stay as they are.
+    """
+    rows = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id())
+    rows = saved(rows, "ordered").withColumn("_range", F.shiftright("_row", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_row").bitwiseAND((1 << 33) - 1) + 1
+    return rows.join(F.broadcast(sizes), "_range").withColumn(out, place).drop("_range", "_row", "_before")
