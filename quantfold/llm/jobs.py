@@ -12,6 +12,7 @@ from quantfold.llm.leaks import benchmark_leaks
 from quantfold.llm.packing import default_vocabulary, packed_sequences
 from quantfold.llm.passages import without_repeated_units
 from quantfold.llm.repeats import without_repeated_strings
+from quantfold.llm.resample import importance_ranks
 from quantfold.llm.similar import similar_documents
 from quantfold.llm.toxicity import toxicity_scores
 
@@ -73,3 +74,9 @@ def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
     cut = without_repeated_strings(spark.read.parquet(f"{folder}/documents.parquet"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["length"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents to draw so that they resemble the benchmark's texts: every document's weight, and the rank of those drawn."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return importance_ranks(spark.read.parquet(f"{folder}/documents.parquet"), benchmark)

@@ -6,17 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantfold.session import scratch_path
+from quantfold.session import saved
 
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` once under the shared checkpoint folder and read it from there.
-
-    Later steps then neither repeat the work nor depend on an executor's own disk.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["HashFilter", "drawn", "saved"]
 
 
 def drawn(rows: DataFrame, most: int) -> DataFrame:
