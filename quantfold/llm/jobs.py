@@ -11,6 +11,7 @@ from quantfold.llm.language import predicted_languages
 from quantfold.llm.leaks import benchmark_leaks
 from quantfold.llm.packing import default_vocabulary, packed_sequences
 from quantfold.llm.passages import without_repeated_units
+from quantfold.llm.personal import KINDS, personal_data
 from quantfold.llm.repeats import without_repeated_strings
 from quantfold.llm.resample import importance_ranks
 from quantfold.llm.similar import similar_documents
@@ -80,3 +81,12 @@ def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents to draw so that they resemble the benchmark's texts: every document's weight, and the rank of those drawn."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     return importance_ranks(spark.read.parquet(f"{folder}/documents.parquet"), benchmark)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how much of each kind the fixed patterns find, a digest of those places, and all places."""
+    found = personal_data(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    fixed = F.filter("personal", lambda s: ~s["learnt"])
+    counts = [F.size(F.filter(fixed, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    places = [F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",") for spans in (fixed, F.col("personal"))]
+    return found.select("doc_id", *counts, F.sha2(places[0], 256).alias("base_sha256"), places[1].alias("spans"))
