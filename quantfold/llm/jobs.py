@@ -87,6 +87,7 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: how much of each kind the fixed patterns find, a digest of those places, and all places."""
     found = personal_data(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     fixed = F.filter("personal", lambda s: ~s["learnt"])
-    counts = [F.size(F.filter(fixed, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform(fixed, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     places = [F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",") for spans in (fixed, F.col("personal"))]
     return found.select("doc_id", *counts, F.sha2(places[0], 256).alias("base_sha256"), places[1].alias("spans"))
