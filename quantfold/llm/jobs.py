@@ -15,7 +15,7 @@ from quantfold.llm.personal import KINDS, personal_data
 from quantfold.llm.repeats import without_repeated_strings
 from quantfold.llm.resample import importance_ranks
 from quantfold.llm.similar import similar_documents
-from quantfold.llm.toxicity import toxicity_scores
+from quantfold.llm.toxicity import labelled_texts, toxicity_scores
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,8 +46,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is, learnt from three quarters of the labels; the others are held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    scores = toxicity_scores(docs, docs.join(labels, "doc_id").where(~held_out))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    scores = toxicity_scores(docs, labelled_texts(docs, labels))
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
@@ -61,7 +61,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that repeat lines or sentences of others, with the places cut out and the text that stays."""
-    return without_repeated_units(spark.read.parquet(f"{folder}/documents.parquet"))
+    return without_repeated_units(spark.read.parquet(f"{folder}/documents.parquet"), least_words=20)
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:

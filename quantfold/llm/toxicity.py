@@ -76,6 +76,12 @@ def _with_features(rows: DataFrame, text: str, lexicon: dict[str, float]) -> Dat
     return VectorAssembler(inputCols=[f"_{n}" for n in FEATURES], outputCol="_vector").transform(rows)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> DataFrame:
+    """(doc_id, text, toxic) of at most about `sample` rows of `labels` (doc_id, toxic), drawn before any text is read, so that no text travels."""
+    labels = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(drawn(labels, sample)), "doc_id")
+
+
 def toxicity_scores(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3, sample: int = 12_000) -> DataFrame:
     """Add to each row of `docs` (text, ...) its toxicity `score` from 0 to 1 and whether it reaches `threshold` as `predicted`.
 
