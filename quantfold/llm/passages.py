@@ -6,16 +6,20 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quantfold.llm.store import HashFilter, may_be_in, saved
 from quantfold.llm.words import slices
 
-_UNIT = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|$)", re.MULTILINE)
-_PASSAGES = "doc_id long, start int, length int, digest binary, short array<int>"
+# A line, or a sentence of it: up to marks with white space behind them.
+_UNIT = re.compile(r"[^\n.!?]*+(?:[.!?]++(?=\S)[^\n.!?]*+)*+[.!?]*+")
+_KINDS = {"doc_id": pa.int64(), "text_key": pa.int64(), "start": pa.int32(), "length": pa.int32(), "digest": pa.binary(), "short": pa.list_(pa.int32())}
+_PASSAGES = "doc_id long, text_key long, start int, length int, digest binary, short array<int>"
 
 
 def _around_short(bounds: list[int], least_words: int) -> set[tuple[int, int]]:
@@ -41,30 +45,49 @@ def text_passages(text: str, least_words: int) -> Iterator[tuple[int, int, bytes
     That is each sentence or line of enough words, and for those of fewer the short
     passages around them. `short` then lists start and length of each such unit in turn.
     """
-    spans, words, bounds = [], [], [0]
+    spans, digests, bounds = [], [], [0]
     for unit in _UNIT.finditer(text):
         if own := unit.group().lower().split():
             spans.append(unit.span())
-            words += own
-            bounds.append(len(words))
+            digests.append(xxhash.xxh3_128_digest(" ".join(own)))
+            bounds.append(bounds[-1] + len(own))
             if len(own) >= least_words:
-                yield unit.start(), unit.end() - unit.start(), xxhash.xxh3_128_digest(" ".join(own)), None
+                yield unit.start(), unit.end() - unit.start(), digests[-1], None
     for first, last in _around_short(bounds, least_words):
         start, end = spans[first][0], spans[last][1]
         short = [x for i in range(first, last + 1) if bounds[i + 1] - bounds[i] < least_words for x in (spans[i][0], spans[i][1] - spans[i][0])]
-        yield start, end - start, xxhash.xxh3_128_digest(" ".join(words[bounds[first] : bounds[last + 1]])), short
+        yield start, end - start, xxhash.xxh3_128_digest(b"".join(digests[first : last + 1])), short
 
 
-def _passages(least_words: int):
-    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int32()))
+def _hashed(digests: list[bytes]) -> np.ndarray:
+    """The first 8 bytes of each digest."""
+    return np.frombuffer(b"".join(digests), np.uint64)[::2]
+
+
+def _digests(least_words: int):
+    """Hashes of all passages; of those that a batch holds more than once, two are enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for a, b in slices(texts, 1 << 20):
+                found, counts = np.unique(_hashed([p[2] for text in texts[a:b] for p in text_passages(text, least_words)]), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"h": np.repeat(found, np.minimum(counts, 2)).view(np.int64)})
+
+    return run
+
+
+def _passages(least_words: int, wanted):
+    """The passages whose hash may be in `wanted`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
+            ids, keys, texts = (batch.column(c).to_pylist() for c in ("doc_id", "text_key", "text"))
             for a, b in slices(texts, 1 << 20):
-                rows = [(doc_id, *passage) for doc_id, text in zip(ids[a:b], texts[a:b]) for passage in text_passages(text, least_words)]
-                columns = zip(*rows) if rows else [[]] * 5
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "start", "length", "digest", "short"])
+                rows = [(doc_id, key, *passage) for doc_id, key, text in zip(ids[a:b], keys[a:b], texts[a:b]) for passage in text_passages(text, least_words)]
+                keep = wanted.value.holds(_hashed([r[4] for r in rows])).tolist()
+                columns = list(zip(*(row for row, kept in zip(rows, keep) if kept))) or [[]] * len(_KINDS)
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, _KINDS.values())], names=list(_KINDS))
 
     return run
 
@@ -72,24 +95,28 @@ def _passages(least_words: int):
 def repeated_units(docs: DataFrame, least_words: int = 5) -> DataFrame:
     """Sentences and lines of `docs` (doc_id, text) that stand in a document of smaller doc_id, or earlier in their own.
 
-    Returns doc_id, start and length in characters of the original text, and kept_doc_id,
-    the earliest document that holds the unit. One of fewer than `least_words` words
-    counts as repeated if it is part of a repeated passage of whole units with at least
-    so many words; a text of fewer words stays. So do texts that are null and rows
-    without a doc_id. Rows that share a doc_id count as copies of one document: a unit at
-    the same place in them stays in each.
+    Returns doc_id, text_key (a hash of the text), start and length in characters of the
+    original text, and kept_doc_id, the earliest document that holds the unit. One of fewer
+    than `least_words` words counts as repeated if it is part of a repeated passage of whole
+    units with at least so many words; a text of fewer words stays. So do texts that are
+    null and rows without a doc_id. Rows that share a doc_id count as versions of one
+    document: a unit at the same place in them stays in each. Passages that occur once are
+    found first, by a small hash of each, and go no further.
     """
-    rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    passages = rows.mapInArrow(_passages(least_words), _PASSAGES)
+    rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+    again = rows.select("text").mapInArrow(_digests(least_words), "h long").groupBy("h").count().where("count > 1").select("h")
+    wanted = docs.sparkSession.sparkContext.broadcast(HashFilter(again))
+    passages = saved(rows.mapInArrow(_passages(least_words, wanted), _PASSAGES), "passages")
     place = F.struct("doc_id", "start")
     first = passages.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "length")).alias("first"), F.max(place).alias("last"))
-    first = first.where(F.struct("first.doc_id", "first.start") < F.col("last")).select("digest", "first")
+    # Written, so that the join may split a digest that very many documents share.
+    first = saved(first.where(F.struct("first.doc_id", "first.start") < F.col("last")).select("digest", "first"), "first-passages")
     # A passage that overlaps its own first place is no second copy of it.
     later = (F.col("doc_id") > F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + F.col("first.length"))
     found = passages.join(first, "digest").where(later)
     units = F.explode(F.expr("if(short IS NULL, array(struct(start, length)), transform(sequence(0, size(short) - 2, 2), i -> struct(short[i] AS start, short[i + 1] AS length)))"))
-    found = found.select("doc_id", F.col("first.doc_id").alias("kept_doc_id"), units.alias("unit"))
-    return found.groupBy("doc_id", "unit.start", "unit.length").agg(F.min("kept_doc_id").alias("kept_doc_id"))
+    found = found.select("doc_id", "text_key", F.col("first.doc_id").alias("kept_doc_id"), units.alias("unit"))
+    return found.groupBy("doc_id", "text_key", "unit.start", "unit.length").agg(F.min("kept_doc_id").alias("kept_doc_id"))
 
 
 def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -105,5 +132,9 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
 
 def without_repeated_units(docs: DataFrame, least_words: int = 5) -> DataFrame:
     """The documents that hold repeated units: doc_id, the `removed` spans in the original text, and the text without them."""
-    cut = repeated_units(docs, least_words).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "length", "kept_doc_id"))).alias("removed"))
-    return docs.where("text IS NOT NULL").select("doc_id", "text").join(cut, "doc_id").select("doc_id", "removed", F.pandas_udf(_without, "string")("text", "removed").alias("text"))
+    cut = repeated_units(docs, least_words).groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("start", "length", "kept_doc_id"))).alias("removed"))
+    cut = saved(cut, "removed-units")
+    # Only texts that may lose something travel to meet their places.
+    touched = may_be_in(cut.select("text_key"))
+    texts = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_key"), "text").where(touched("text_key"))
+    return texts.join(cut, ["doc_id", "text_key"]).select("doc_id", "removed", F.pandas_udf(_without, "string")("text", "removed").alias("text"))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantfold.session import saved
 
-__all__ = ["HashFilter", "drawn", "saved"]
+__all__ = ["HashFilter", "drawn", "may_be_in", "saved"]
 
 
 def drawn(rows: DataFrame, most: int) -> DataFrame:
@@ -41,3 +44,14 @@ class HashFilter:
         """Whether each (unsigned) hash may be in the set."""
         place = hashes & np.uint64((1 << self.bits) - 1)
         return (self.words[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) > 0
+
+
+def may_be_in(hashes: DataFrame) -> Callable[[str], Column]:
+    """A test for columns of 64-bit hashes: true for all that are in `hashes`, and for few others. Nulls are in no set."""
+    known = hashes.sparkSession.sparkContext.broadcast(HashFilter(hashes))
+
+    @F.pandas_udf("boolean")
+    def test(column: pd.Series) -> pd.Series:
+        return column.notna() & known.value.holds(column.fillna(0).to_numpy(np.int64).view(np.uint64))
+
+    return test
