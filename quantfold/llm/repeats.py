@@ -2,11 +2,13 @@
 
 A rolling hash over 24 bytes picks triggers: of every 50-byte string the place with the
 smallest hash. The strings that share a trigger form a phrase, and as the trigger depends
-only on the string, equal strings always lie in phrases of the same trigger. So phrases
-are compared trigger by trigger: their suffixes are sorted, and in each run of suffixes
-that agree in their first 50 bytes the smallest document is the origin of the others.
-Only that agreement matters, so suffixes are sorted by a hash of those bytes. Phrases
-whose trigger occurs once, nearly all in ordinary text, are never sent anywhere.
+only on the string, equal strings always lie in phrases of the same trigger. So the corpus
+falls into ranges of triggers. For each, the distinct phrases are the dictionary, and the
+numbers of the phrases with their places are the parse. The dictionary's suffixes are sorted
+by their first 50 bytes; with the places of each phrase from the parse, that gives the order
+of all suffixes of the texts, and in each run of equal ones the smallest document is the
+origin of the others. Phrases whose trigger occurs once, nearly all in ordinary text, are
+never sent anywhere.
 """
 
 from __future__ import annotations
@@ -123,29 +125,56 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts.setdefault(number, []).append(sent)
     while parts:
         _, sent = parts.popitem()
-        yield _again(pa.concat_tables([pa.ipc.open_stream(part).read_all() for part in sent]))
+        yield from _again(pa.concat_tables([pa.ipc.open_stream(part).read_all() for part in sent]))
 
 
-def _again(table: pa.Table) -> pa.RecordBatch:
-    text = table["phrase"].to_pylist()
-    size = np.array([len(p) for p in text])
+def suffix_ranks(data: bytes) -> np.ndarray:
+    """For each place of `data` the rank of the suffix there, by its first 50 bytes only; equal ones share a rank.
+
+    Suffixes are sorted by 8 bytes, then by twice as many from the ranks so far; those
+    that stand alone already are left out of later rounds.
+    """
+    grams = _qgrams(data + bytes(LENGTH)).byteswap()[: len(data) + 1]
+    order = np.argsort(grams)
+    head = np.append(True, grams[order][1:] != grams[order][:-1])
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.flatnonzero(head)[np.cumsum(head) - 1]
+    for step in (8, 16, LENGTH - 32):
+        order = order[~(head & np.append(head[1:], True))]
+        key = rank[order] << 32 | rank[np.minimum(order + step, len(data))]
+        sort = np.argsort(key)
+        order, key = order[sort], key[sort]
+        head, group = np.append(True, key[1:] != key[:-1])[: len(key)], key >> 32
+        first = np.flatnonzero(head)
+        start = np.searchsorted(group, group[first])  # where the group of the round before begins
+        rank[order] = np.repeat(group[first] + first - start, np.diff(np.append(first, len(key))))
+    return rank[:-1]
+
+
+def _again(table: pa.Table, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The parts of each place of the parse that an earlier document holds too, about `most` bytes of phrases at a time."""
+    parse = table["phrase"].combine_chunks().dictionary_encode()
+    number, phrases = parse.indices.to_numpy(), parse.dictionary.to_pylist()
     doc, key, start = (table[c].to_numpy() for c in ("doc_id", "text_key", "start"))
-    grams = _qgrams(b"".join(text))
-    count = size - LENGTH + 1
-    phrase = np.repeat(np.arange(len(size)), count)
-    place = np.arange(len(phrase)) - np.repeat(np.cumsum(count) - count, count)
-    suffix = place + np.repeat(np.cumsum(size) - size, count)
-    whole = _hashes(grams, (0, 8, 16, 24, 32, 40, 42), len(grams) - 42)[suffix]
-    order = np.argsort(whole)
-    first = np.flatnonzero(np.append(True, whole[order][1:] != whole[order][:-1]))
-    origin = np.minimum.reduceat(doc[phrase[order]], first)
-    again = np.empty(len(order), bool)
-    again[order] = doc[phrase[order]] > np.repeat(origin, np.diff(np.append(first, len(order))))
-    begins = again & np.append(True, ~again[:-1] | (place[1:] == 0))
-    ends = again & np.append(~again[1:] | (place[1:] == 0), True)
-    row = phrase[begins]
-    columns = [doc[row], key[row], start[row] + place[begins], start[row] + place[ends] + LENGTH]
-    return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64 if i < 1 else np.int32)) for i, c in enumerate(columns)], names=["doc_id", "text_key", "first", "last"])
+    size = np.array([len(p) for p in phrases])
+    begin, count = np.cumsum(size) - size, size - LENGTH + 1
+    earliest = np.full(len(size), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, number, doc)
+    rank = suffix_ranks(b"".join(phrases))
+    origin = np.full(len(rank), np.iinfo(np.int64).max)
+    suffix = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+    np.minimum.at(origin, rank[suffix], np.repeat(earliest, count))
+    cuts = np.flatnonzero(np.diff(np.cumsum(count[number]) // most)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(number)]):
+        n = count[number[a:b]]
+        row = np.repeat(np.arange(a, b), n)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+        again = doc[row] > origin[rank[begin[number[row]] + place]]
+        begins = again & np.append(True, ~again[:-1] | (place[1:] == 0))
+        ends = again & np.append(~again[1:] | (place[1:] == 0), True)
+        at = row[begins]
+        columns = [doc[at], key[at], start[at] + place[begins], start[at] + place[ends] + LENGTH]
+        yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64 if i < 1 else np.int32)) for i, c in enumerate(columns)], names=["doc_id", "text_key", "first", "last"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +197,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], names=list(kinds))
 
 
-def without_repeated_strings(docs: DataFrame, bits: int = 26) -> DataFrame:
+def without_repeated_strings(docs: DataFrame, bits: int = 26, range_bytes: int = 1 << 22) -> DataFrame:
     """Cut from each text every 50-byte string that also starts in a document with a smaller doc_id.
 
     Returns a row for each row of `docs` (doc_id, text): doc_id, n_bytes of the text in
@@ -177,13 +206,14 @@ def without_repeated_strings(docs: DataFrame, bits: int = 26) -> DataFrame:
     Null texts count as empty. Rows without a doc_id keep everything and cut nothing
     elsewhere; rows that share one cut nothing from each other. The set of repeated
     triggers is sent to tasks as a bitmap of 2**bits bits; if a corpus outgrows it, more
-    phrases are compared than need be, with the same result.
+    phrases are compared than need be, with the same result. There is a range of triggers
+    for every `range_bytes` of text; a task works on one range at a time.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.hash("text").alias("text_key"))
     known = docs.where("doc_id IS NOT NULL")
     triggers = known.select("text").mapInArrow(_triggers, "range int, hashes binary").repartition("range").mapInArrow(_repeated, "trigger long")
     wanted = docs.sparkSession.sparkContext.broadcast(HashFilter(triggers, bits))
-    ranges = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 1 + (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // range_bytes
     covered = known.mapInArrow(_sent(wanted, ranges), "range int, phrases binary").repartition("range").mapInArrow(_covered, _COVERED)
     places = saved(covered.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("places")), "places")
     touched = docs.sparkSession.sparkContext.broadcast(HashFilter(places.select(F.col("doc_id"))))

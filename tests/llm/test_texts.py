@@ -17,7 +17,7 @@ from quantfold.llm.language import predicted_languages
 from quantfold.llm.leaks import benchmark_leaks, edit_distance_within
 from quantfold.llm.packing import default_vocabulary, pack, packed_sequences
 from quantfold.llm.passages import without_repeated_units
-from quantfold.llm.repeats import without_repeated_strings
+from quantfold.llm.repeats import suffix_ranks, without_repeated_strings
 from quantfold.llm.similar import similar_documents
 from quantfold.llm.toxicity import toxicity_scores
 
@@ -192,3 +192,20 @@ def test_models_on_held_out_rows(spark, no_docs):
     assert scored.score.between(0, 1).all()
     assert scored[scored.toxic == 1].predicted.mean() > 0.7 and scored[scored.toxic == 0].predicted.mean() < 0.03
     assert toxicity_scores(odd, labelled.limit(0)).agg(F.max("score")).first()[0] == 0.0
+
+
+def test_versions_of_one_document_lose_their_own_repeats_only(spark):
+    line = "this line stands in several of the texts."
+    rows = [(1, line), (2, f"{line} Some more words come after it."), (2, f"First of all come these words. {line}"), (2, "No part of this version stands elsewhere.")]
+    got = without_repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"].strip() for r in got) == ["First of all come these words.", "Some more words come after it."]
+
+
+def test_suffix_ranks_follow_the_first_50_bytes():
+    rng = random.Random(1)
+    for n in (1, 49, 50, 700):
+        data = "".join(rng.choices("ab", (9, 1), k=n)).encode() * 2
+        suffixes = [(data + bytes(50))[i : i + 50] for i in range(len(data))]
+        places = {s: i for i, s in reversed(list(enumerate(sorted(suffixes))))}
+        ranks = suffix_ranks(data).tolist()
+        assert [sorted(set(ranks)).index(r) for r in ranks] == [sorted(places).index(s) for s in suffixes]
