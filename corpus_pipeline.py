@@ -14,13 +14,12 @@ from quantfold.llm.leaks import benchmark_leaks
 from quantfold.llm.packing import default_vocabulary, packed_sequences
 from quantfold.llm.similar import similar_documents
 from quantfold.llm.store import saved
-from quantfold.llm.toxicity import toxicity_scores
+from quantfold.llm.toxicity import labelled_texts, toxicity_scores
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score stays under the threshold."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    scores = toxicity_scores(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    scores = toxicity_scores(docs, labelled_texts(docs, spark.read.parquet(f"{folder}/labels.parquet")))
     return scores.where("predicted = 0").select(*docs.columns)
 
 
