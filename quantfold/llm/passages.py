@@ -18,8 +18,8 @@ from quantfold.llm.words import slices
 
 # A line, or a sentence of it: up to marks with white space behind them.
 _UNIT = re.compile(r"[^\n.!?]*+(?:[.!?]++(?=\S)[^\n.!?]*+)*+[.!?]*+")
-_KINDS = {"doc_id": pa.int64(), "text_key": pa.int64(), "start": pa.int32(), "length": pa.int32(), "digest": pa.binary(), "short": pa.list_(pa.int32())}
-_PASSAGES = "doc_id long, text_key long, start int, length int, digest binary, short array<int>"
+_KINDS = {"doc_id": pa.int64(), "text_key": pa.int32(), "start": pa.int32(), "length": pa.int32(), "digest": pa.binary()}
+_PASSAGES = "doc_id long, text_key int, start int, length int, digest binary"
 
 
 def _around_short(bounds: list[int], least_words: int) -> set[tuple[int, int]]:
@@ -39,11 +39,11 @@ def _around_short(bounds: list[int], least_words: int) -> set[tuple[int, int]]:
     return found
 
 
-def text_passages(text: str, least_words: int) -> Iterator[tuple[int, int, bytes, list[int] | None]]:
-    """(start, length, digest, short) of what is compared of a text; case and white space don't count.
+def text_passages(text: str, least_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """(start, length, digest) of what is compared of a text; case and white space don't count.
 
     That is each sentence or line of enough words, and for those of fewer the short
-    passages around them. `short` then lists start and length of each such unit in turn.
+    passages of whole units around them.
     """
     spans, digests, bounds = [], [], [0]
     for unit in _UNIT.finditer(text):
@@ -52,11 +52,10 @@ def text_passages(text: str, least_words: int) -> Iterator[tuple[int, int, bytes
             digests.append(xxhash.xxh3_128_digest(" ".join(own)))
             bounds.append(bounds[-1] + len(own))
             if len(own) >= least_words:
-                yield unit.start(), unit.end() - unit.start(), digests[-1], None
+                yield unit.start(), unit.end() - unit.start(), digests[-1]
     for first, last in _around_short(bounds, least_words):
         start, end = spans[first][0], spans[last][1]
-        short = [x for i in range(first, last + 1) if bounds[i + 1] - bounds[i] < least_words for x in (spans[i][0], spans[i][1] - spans[i][0])]
-        yield start, end - start, xxhash.xxh3_128_digest(b"".join(digests[first : last + 1])), short
+        yield start, end - start, xxhash.xxh3_128_digest(b"".join(digests[first : last + 1]))
 
 
 def _hashed(digests: list[bytes]) -> np.ndarray:
@@ -92,18 +91,18 @@ def _passages(least_words: int, wanted):
     return run
 
 
-def repeated_units(docs: DataFrame, least_words: int = 5) -> DataFrame:
-    """Sentences and lines of `docs` (doc_id, text) that stand in a document of smaller doc_id, or earlier in their own.
+def repeated_passages(docs: DataFrame, least_words: int = 5) -> DataFrame:
+    """Places in `docs` (doc_id, text) that repeat a passage of a document of smaller doc_id, or an earlier one of their own.
 
     Returns doc_id, text_key (a hash of the text), start and length in characters of the
-    original text, and kept_doc_id, the earliest document that holds the unit. One of fewer
-    than `least_words` words counts as repeated if it is part of a repeated passage of whole
-    units with at least so many words; a text of fewer words stays. So do texts that are
-    null and rows without a doc_id. Rows that share a doc_id count as versions of one
-    document: a unit at the same place in them stays in each. Passages that occur once are
+    original text, and kept_doc_id, the earliest document that holds the passage; places may
+    overlap. A passage is a sentence or line of at least `least_words` words, or several
+    whole ones that have as many together; a text of fewer words stays. So do texts that
+    are null and rows without a doc_id. Rows that share a doc_id count as versions of one
+    document: a passage at the same place in them stays in each. Passages that occur once are
     found first, by a small hash of each, and go no further.
     """
-    rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+    rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"), "text")
     again = rows.select("text").mapInArrow(_digests(least_words), "h long").groupBy("h").count().where("count > 1").select("h")
     wanted = docs.sparkSession.sparkContext.broadcast(HashFilter(again))
     passages = saved(rows.mapInArrow(_passages(least_words, wanted), _PASSAGES), "passages")
@@ -114,27 +113,33 @@ def repeated_units(docs: DataFrame, least_words: int = 5) -> DataFrame:
     # A passage that overlaps its own first place is no second copy of it.
     later = (F.col("doc_id") > F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + F.col("first.length"))
     found = passages.join(first, "digest").where(later)
-    units = F.explode(F.expr("if(short IS NULL, array(struct(start, length)), transform(sequence(0, size(short) - 2, 2), i -> struct(short[i] AS start, short[i + 1] AS length)))"))
-    found = found.select("doc_id", "text_key", F.col("first.doc_id").alias("kept_doc_id"), units.alias("unit"))
-    return found.groupBy("doc_id", "text_key", "unit.start", "unit.length").agg(F.min("kept_doc_id").alias("kept_doc_id"))
-
-
-def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    kept = []
-    for text, cuts in zip(texts, spans):
-        parts, at = [], 0
-        for cut in sorted(cuts, key=lambda c: c["start"]):
-            parts.append(text[at : cut["start"]])
-            at = max(at, cut["start"] + cut["length"])
-        kept.append("".join([*parts, text[at:]]))
-    return pd.Series(kept, dtype=object)
+    return found.select("doc_id", "text_key", "start", "length", F.col("first.doc_id").alias("kept_doc_id"))
+
+
+def _without(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+    """Join places that overlap, and take them out."""
+    rows = []
+    for text, found in zip(texts, places):
+        removed, kept, at = [], [], 0
+        for place in sorted(found, key=lambda p: p["start"]):
+            end = place["start"] + place["length"]
+            if removed and place["start"] < at:
+                removed[-1]["kept_doc_id"] = min(removed[-1]["kept_doc_id"], place["kept_doc_id"])
+            else:
+                kept.append(text[at : place["start"]])
+                removed.append(dict(place))
+            at = max(at, end)
+            removed[-1]["length"] = at - removed[-1]["start"]
+        rows.append((removed, "".join([*kept, text[at:]])))
+    return pd.DataFrame(rows, columns=["removed", "text"])
 
 
 def without_repeated_units(docs: DataFrame, least_words: int = 5) -> DataFrame:
     """The documents that hold repeated units: doc_id, the `removed` spans in the original text, and the text without them."""
-    cut = repeated_units(docs, least_words).groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("start", "length", "kept_doc_id"))).alias("removed"))
-    cut = saved(cut, "removed-units")
+    cut = repeated_passages(docs, least_words).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "length", "kept_doc_id")).alias("places"))
+    cut = saved(cut, "repeated-places")
     # Only texts that may lose something travel to meet their places.
-    touched = may_be_in(cut.select("text_key"))
-    texts = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_key"), "text").where(touched("text_key"))
-    return texts.join(cut, ["doc_id", "text_key"]).select("doc_id", "removed", F.pandas_udf(_without, "string")("text", "removed").alias("text"))
+    touched = may_be_in(cut.select(F.xxhash64("doc_id")))
+    texts = docs.where("text IS NOT NULL").select("doc_id", F.hash("text").alias("text_key"), "text").where(touched(F.xxhash64("doc_id")))
+    without = F.pandas_udf(_without, "removed array<struct<start: int, length: int, kept_doc_id: long>>, text string")
+    return texts.join(cut, ["doc_id", "text_key"]).select("doc_id", without("text", "places").alias("cut")).select("doc_id", "cut.removed", "cut.text")

@@ -26,6 +26,7 @@ from quantfold.llm.store import HashFilter, saved
 from quantfold.llm.words import mix, slices
 
 LENGTH, _TRIGGER = 50, 24
+_SENT = 1 << 22  # bytes of text whose phrases are sorted and sent together
 _FACTORS = mix(np.arange(101, 109, dtype=np.uint64)) | np.uint64(1)
 _PHRASES = pa.schema([("phrase", pa.binary()), ("doc_id", pa.int64()), ("text_key", pa.int32()), ("start", pa.int32())])
 _COVERED = "doc_id long, text_key int, first int, last int"
@@ -95,24 +96,26 @@ def _sent(wanted, ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression="zstd")
         for batch in batches:
-            texts, ids, keys = _texts(batch), *(batch.column(c).to_numpy() for c in ("doc_id", "text_key"))
-            found, cut = [(np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 2)], []
-            for a, b in slices(texts):
-                trigger, owner, first, last = phrases(texts[a:b])
-                keep = wanted.value.holds(trigger >> np.uint64(24))
-                trigger, owner, first, last = trigger[keep], owner[keep] + a, first[keep], last[keep]
-                cut += [texts[t][i : j + LENGTH] for t, i, j in zip(owner.tolist(), first.tolist(), last.tolist())]
-                found.append((trigger, owner, first))
-            trigger, owner, first = (np.concatenate(x) for x in zip(*found))
-            number = (trigger >> np.uint64(32)) % np.uint64(ranges)
-            order = np.lexsort((trigger, number))
-            table = pa.record_batch([pa.array(cut, pa.binary()), pa.array(ids[owner]), pa.array(keys[owner]), pa.array(first.astype(np.int32))], schema=_PHRASES).take(pa.array(order))
-            numbers, starts = np.unique(number[order], return_index=True)
-            for n, a, b in zip(numbers.tolist(), starts, np.append(starts[1:], len(order))):
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, _PHRASES, options=options) as out:
-                    out.write_batch(pa.concat_batches([table.slice(a, b - a)]))
-                yield pa.RecordBatch.from_pydict({"range": pa.array([n], pa.int32()), "phrases": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+            all_texts = _texts(batch)
+            for begin, end in slices(all_texts, _SENT):
+                texts, ids, keys = all_texts[begin:end], *(batch.column(c).to_numpy()[begin:end] for c in ("doc_id", "text_key"))
+                found, cut = [(np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 2)], []
+                for a, b in slices(texts):
+                    trigger, owner, first, last = phrases(texts[a:b])
+                    keep = wanted.value.holds(trigger >> np.uint64(24))
+                    trigger, owner, first, last = trigger[keep], owner[keep] + a, first[keep], last[keep]
+                    cut += [texts[t][i : j + LENGTH] for t, i, j in zip(owner.tolist(), first.tolist(), last.tolist())]
+                    found.append((trigger, owner, first))
+                trigger, owner, first = (np.concatenate(x) for x in zip(*found))
+                number = (trigger >> np.uint64(32)) % np.uint64(ranges)
+                order = np.lexsort((trigger, number))
+                table = pa.record_batch([pa.array(cut, pa.binary()), pa.array(ids[owner]), pa.array(keys[owner]), pa.array(first.astype(np.int32))], schema=_PHRASES).take(pa.array(order))
+                numbers, starts = np.unique(number[order], return_index=True)
+                for n, a, b in zip(numbers.tolist(), starts, np.append(starts[1:], len(order))):
+                    sink = pa.BufferOutputStream()
+                    with pa.ipc.new_stream(sink, _PHRASES, options=options) as out:
+                        out.write_batch(pa.concat_batches([table.slice(a, b - a)]))
+                    yield pa.RecordBatch.from_pydict({"range": pa.array([n], pa.int32()), "phrases": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
     return run
 
