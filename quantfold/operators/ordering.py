@@ -79,3 +79,25 @@ def numbered(df: DataFrame, order: list[F.Column | str], out: str = "place") ->
     sizes = rows.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     place = F.col("_before") + F.col("_row").bitwiseAND((1 << 33) - 1) + 1
     return rows.join(F.broadcast(sizes), "_range").withColumn(out, place).drop("_range", "_row", "_before")
+
+
+def average_ranks(df: DataFrame, value: str, groups: list[str] | None = None, out: str = "rank") -> DataFrame:
+    """Rank the rows of each group by falling ``value``; equal ones share the mean of their places.
+
+    Without ``groups`` the whole table is ranked. Only distinct values are sorted, in
+    ranges with a task for each, so neither a large group nor a frequent value gathers in
+    one place. Rows without a value get no rank.
+    """
+    keys = groups or []
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    order = [*keys, F.col(value).desc()]
+    rows = counts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id())
+    rows = saved(rows, "values").withColumn("_range", F.shiftright("_row", 33))
+    # A group may span ranges: its rows in earlier ones come before those in this one.
+    sizes = rows.groupBy(*keys, "_range").agg(F.sum("_n").alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(*keys, "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    above = Window.partitionBy("_range", *keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.col("_before") + F.coalesce(F.sum("_n").over(above), F.lit(0)) + (F.col("_n") + 1) / 2
+    ranks = rows.join(sizes, [*keys, "_range"]).select(*keys, value, place.alias(out))
+    return df.join(ranks, [*keys, value], "left")

@@ -15,6 +15,9 @@ from quantfold.functions.stats import SQRT_ANNUAL, pair_count, safe_corr
 from quantfold.operators import bars as B
 from quantfold.operators import recursive, stats, timeseries
 from quantfold.operators.forecast import forecast_with_interval
+from quantfold.operators.ordering import average_ranks
+from quantfold.operators.selection import best_per_key
+from quantfold.session import saved
 from quantfold.sources.tables import read_table
 
 BENCHMARK = "MKTX"
@@ -259,6 +262,14 @@ def rolling_sharpe(spark: SparkSession, root: str, window: int = 63, rf: float =
     return stats.rolling_sharpe(rets, window, rf).select("symbol", "trade_date", "sharpe")
 
 
+def asset_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Which assets had the best recent risk-adjusted return on each trading day, with the best ``k`` marked."""
+    scores = saved(rolling_sharpe(spark, root).where(F.col("sharpe").isNotNull() & (F.col("symbol") != BENCHMARK)), "scores")
+    best = best_per_key(scores, ["trade_date"], [F.col("sharpe").desc(), F.col("symbol")], k).select("trade_date", "symbol", F.lit(True).alias("is_top"))
+    ranked = average_ranks(scores, "sharpe", ["trade_date"]).join(best, ["trade_date", "symbol"], "left")
+    return ranked.select("trade_date", "symbol", "sharpe", F.floor("rank").cast("int").alias("rank"), F.coalesce("is_top", F.lit(False)).alias("is_top"))
+
+
 def robust_scaled_features(spark: SparkSession, root: str) -> DataFrame:
     """Return features ready for model training: split by time, scaled without looking ahead."""
     names = ["log_ret_1", "log_ret_5", "log_ret_21", "mom_5", "mom_21"]

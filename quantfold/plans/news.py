@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from quantfold.functions.text import capital_runs, cited_sources, tokenize
 from quantfold.operators import documents as D
 from quantfold.operators import retrieval as RT
+from quantfold.operators import routing
+from quantfold.operators.selection import select_under_quotas
 from quantfold.sources.tables import read_table
 from quantfold.session import scratch_path
 
@@ -176,6 +178,58 @@ def index_stats(spark: SparkSession, root: str) -> DataFrame:
     return D.index_stats(news.unionByName(macro).unionByName(fund))
 
 
+def _vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """The words that name a reported figure or a macro series, with their collection."""
+    figures = spark.createDataFrame([("fundamentals", label) for _, label, _ in D.FUNDAMENTAL_FIGURES], "collection string, name string")
+    series = read_table(spark, root, "macro_obs").select(F.lit("macro").alias("collection"), F.explode(F.array("name", "category")).alias("name"))
+    return routing.collection_vocabulary(figures.unionByName(series.distinct()))
+
+
+def _documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents of the three collections: doc_id, text, ticker, doc_date, collection and series_id."""
+    none = F.lit(None).cast("string")
+    news = _news(spark, root).select("doc_id", "text", F.nullif("ticker", F.lit("UNKNOWN")).alias("ticker"), F.col("published_at").cast("date").alias("doc_date"),
+                                     F.lit("news").alias("collection"), none.alias("series_id"))
+    fund = D.fundamentals_documents(read_table(spark, root, "fundamentals")).select(
+        "doc_id", "text", F.col("symbol").alias("ticker"), F.col("fiscal_date_ending").alias("doc_date"), "collection", none.alias("series_id"))
+    macro = D.macro_documents(D.latest_vintage(read_table(spark, root, "macro_obs"))).select(
+        "doc_id", "text", none.alias("ticker"), F.col("obs_date").alias("doc_date"), "collection", "series_id")
+    return news.unionByName(fund).unionByName(macro)
+
+
+def question_evidence_selection(spark: SparkSession, root: str, size: int = 5, recent_from: str = "2020-01-01") -> DataFrame:
+    """The documents that a question's answer should rest on: recent, fair to each asset it names, and varied.
+
+    Macro questions get the best document of each series, comparisons a share for every
+    ticker and the best others, and the rest simply the best; for questions about earnings,
+    figures from before ``recent_from`` come last.
+    """
+    questions = _questions(spark, root)
+    named = _question_symbols(spark, root).groupBy("question_id").agg(F.sort_array(F.collect_set("ticker")).alias("tickers"))
+    questions = questions.join(named, "question_id", "left").withColumn("tickers", F.coalesce("tickers", F.array().cast("array<string>")))
+    topics = routing.words_of("text")
+    vocabulary = _vocabulary(spark, root)
+    about = (questions.select("question_id", F.explode(topics).alias("word")).join(vocabulary, "word")
+             .groupBy("question_id").agg(F.collect_set("collection").alias("about")))
+    results = F.arrays_overlap(topics, F.array(*map(F.lit, ("earnings", "results", "résultats", "bénéfices"))))
+    kind = (F.when((F.size("tickers") == 0) & F.array_contains("about", "macro"), "macro")
+            .when(F.size("tickers") >= 2, "comparison")
+            .when(results | F.array_contains("about", "fundamentals"), "earnings").otherwise("other"))
+    kinds = questions.join(about, "question_id", "left").select("question_id", "tickers", kind.alias("kind"))
+    docs = _documents(spark, root)
+    scores = RT.bm25_scores(questions, RT.bm25_index(docs.select("doc_id", "text")))
+    found = scores.join(kinds, "question_id").join(docs.drop("text"), "doc_id")
+    own = F.get(F.filter("tickers", lambda t: (F.col("ticker") == t) | (F.substring_index("ticker", ".", 1) == t)), F.lit(0))
+    found = found.withColumn("group", F.when(F.col("kind") == "macro", F.coalesce("series_id", "collection")).when(F.col("kind") == "comparison", own))
+    late = (F.col("kind") == "earnings") & (F.col("collection") == "fundamentals") & (F.col("doc_date") < F.lit(recent_from).cast("date"))
+    found = found.withColumn("late", F.coalesce(late, F.lit(False)))
+    comparison = F.col("kind") == "comparison"
+    quota = F.when(comparison, F.greatest(F.lit(3), F.floor(size / F.size("tickers")) + 1)).otherwise(1)
+    total = F.when(F.col("kind") == "macro", size).when(comparison, 2 * size).otherwise(3 * size)
+    kept = select_under_quotas(found, "question_id", "group", [F.col("late"), F.col("score").desc(), F.col("doc_id")], quota, total, comparison, 3 * size + 3)
+    return kept.select("question_id", "kind", "rank", "doc_id", "collection", "ticker", "series_id", "doc_date", "score")
+
+
 def question_answering_retrieval(spark: SparkSession, root: str, k: int = 5, fused_k: int = 30,
                                  search_k: int = 15) -> DataFrame:
     """Whole retrieval job for a table of questions.
@@ -186,23 +240,14 @@ def question_answering_retrieval(spark: SparkSession, root: str, k: int = 5, fus
     sub-queries, reranked by query-term overlap (top ``k``), enriched with a 30-day price
     summary of its tickers, and assembled into numbered context blocks with whole texts.
     """
-    from quantfold.operators import routing
     from quantfold.operators import bars as B
     from quantfold.operators.stats import price_summary
     q = read_table(spark, root, "questions").select("question_id", "text")
     q = q.withColumn("tickers", capital_runs("text", 2, 5))
-    figures = spark.createDataFrame([("fundamentals", label) for _, label, _ in D.FUNDAMENTAL_FIGURES], "collection string, name string")
-    series = read_table(spark, root, "macro_obs").select(F.lit("macro").alias("collection"), F.explode(F.array("name", "category")).alias("name"))
-    routed = routing.route_questions(q, routing.collection_vocabulary(figures.unionByName(series.distinct()))).cache()
+    routed = routing.route_questions(q, _vocabulary(spark, root)).cache()
     subs = routing.expand_questions(routed).withColumn(
         "sub_key", F.col("question_id") * 1000 + F.col("sub_id")).cache()
-    news = _news(spark, root).select("doc_id", "text", "ticker", F.col("published_at").cast("date").alias("doc_date"),
-                                     F.lit("news").alias("collection"))
-    fund = D.fundamentals_documents(read_table(spark, root, "fundamentals")).select(
-        "doc_id", "text", F.col("symbol").alias("ticker"), F.col("fiscal_date_ending").alias("doc_date"), "collection")
-    macro = D.macro_documents(D.latest_vintage(read_table(spark, root, "macro_obs"))).select(
-        "doc_id", "text", F.lit(None).cast("string").alias("ticker"), F.col("obs_date").alias("doc_date"), "collection")
-    docs = news.unionByName(fund).unionByName(macro).cache()
+    docs = _documents(spark, root).drop("series_id").cache()
     sub_q = subs.select(F.col("sub_key").alias("question_id"), F.col("sub_text").alias("text"), "collections")
     sparse = dense = None
     for coll in ("news", "fundamentals", "macro"):
@@ -279,18 +324,9 @@ def retrieval_report(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     return strategy_report(hits)
 
 
-def answer_confidence(text: str = "response") -> F.Column:
-    """'high' or 'medium' when the answer states it ("confidence: high" or "high
-    confidence", likewise medium), else 'low'."""
-    lower = F.lower(F.coalesce(F.col(text), F.lit("")))
-    return (F.when(lower.contains("confidence: high") | lower.contains("high confidence"), "high")
-             .when(lower.contains("confidence: medium") | lower.contains("medium confidence"), "medium")
-             .otherwise("low"))
-
-
 def answer_report(spark: SparkSession, root: str) -> DataFrame:
-    """Summary of stored answers: count, mean cited sources, mean sources whose article
-    names a ticker, mean answer length in characters, and the stated-confidence counts."""
+    """Summary of stored answers: count, mean sources, mean sources whose article names a
+    ticker, mean answer length in characters, and how many answers of each confidence."""
     a = read_table(spark, root, "model_answers").select("answer_id", "response", "source_ids")
     arts = read_table(spark, root, "articles").select("article_id", "ticker")
     sids = a.select("answer_id", F.explode("source_ids").alias("sid")).withColumn(
@@ -299,11 +335,11 @@ def answer_report(spark: SparkSession, root: str) -> DataFrame:
     verified = (sids.join(arts, "article_id", "left")
                 .groupBy("answer_id").agg(F.count_if(tick.isNotNull() & (tick != "") & (tick != "N/A"))
                                           .alias("n_verified")))
-    per = (a.join(verified, "answer_id", "left")
+    per = (a.join(verified, "answer_id", "left").join(_citations(a).select("answer_id", "confidence"), "answer_id")
            .select("answer_id", F.coalesce(F.size("source_ids"), F.lit(0)).alias("n_sources"),
                    F.coalesce("n_verified", F.lit(0)).alias("n_verified"),
                    F.length(F.coalesce("response", F.lit(""))).alias("n_chars"),
-                   answer_confidence().alias("confidence")))
+                   "confidence"))
     return per.agg(F.count(F.lit(1)).alias("n_answers"), F.avg("n_sources").alias("mean_sources"),
                    F.avg("n_verified").alias("mean_verified_sources"), F.avg("n_chars").alias("mean_answer_chars"),
                    F.count_if(F.col("confidence") == "high").alias("n_high"),
