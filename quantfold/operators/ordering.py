@@ -1,81 +1,78 @@
-"""Exact positions and running sums in a global order, without a single-task window.
+"""Positions, ranks and running values in a global order, without a single-task window.
 
-A window ordered over a whole table runs in one task. Here the leading order column
-is cut into buckets at approximate quantiles (a handful of boundary values on the
-driver); each bucket's totals, summed over the buckets before it, become its offset
-(a table of at most groups x buckets rows), and the ordered window runs inside each
-bucket only. The result equals the global window exactly.
+A window ordered over a whole table runs in one task. Here the rows are cut into ranges of
+the order, each sorted by a task of its own and written once, so that the ranges stay as
+they are. Inside a range the window is an ordinary one; what the ranges before it
+contribute is summed up from one row for each range. The result equals that of the global
+window, and neither a large group nor a frequent value gathers in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantfold.session import saved
 
-
-def with_buckets(df: DataFrame, lead: str, n_buckets: int = 64, accuracy: float = 0.001) -> DataFrame:
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    num = df.withColumn("_lead", F.col(lead).cast("double") if dict(df.dtypes)[lead] not in ("timestamp", "timestamp_ntz")
-                        else F.unix_micros(F.col(lead).cast("timestamp")).cast("double"))
-    bounds = sorted(set(b for b in num.approxQuantile("_lead", probs, accuracy) if b is not None))
-    arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-    return num.withColumn("_b", F.coalesce(F.size(F.filter(arr, lambda b: b < F.col("_lead"))), F.lit(0))).drop("_lead")
+_START = Window.unboundedPreceding
 
 
-def _offsets(df: DataFrame, groups: list[str], value: F.Column, name: str) -> DataFrame:
-    tot = df.groupBy(*groups, "_b").agg(F.sum(value).alias("_bt"))
-    before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    return tot.withColumn(name, F.coalesce(F.sum("_bt").over(before), F.lit(0))).drop("_bt")
+def in_order(df: DataFrame, order: list[Column | str]) -> DataFrame:
+    """The rows in sorted ranges: ``_range`` numbers the ranges, and ``_row`` rises with the order."""
+    rows = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id())
+    return saved(rows, "ordered").withColumn("_range", F.shiftright("_row", 33))
 
 
-def running_sum(df: DataFrame, value: str, order: list[str], groups: list[str] | None = None,
-                out: str = "running", n_buckets: int = 64) -> DataFrame:
-    """Sum of ``value`` over rows up to and including each row in ``order`` (per group)."""
+def _running(df: DataFrame, values: dict[str, str | Column], aggregate: Callable, order: list[Column | str],
+             groups: list[str] | None, last: int) -> DataFrame:
+    """Add ``aggregate`` of each value over the rows of the group up to ``last`` rows after this one, and over all of it as ``<name>_total``."""
     g = groups or []
-    x = with_buckets(df, order[0], n_buckets)
-    off = _offsets(x, g, F.col(value), "_off")
-    within = Window.partitionBy(*g, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (x.join(off, [*g, "_b"]).withColumn(out, F.col("_off") + F.sum(value).over(within))
-             .drop("_off", "_b"))
+    rows = in_order(df.withColumns({f"_v_{n}": F.col(v) if isinstance(v, str) else v for n, v in values.items()}), [*g, *order])
+    parts = rows.groupBy(*g, "_range").agg(*[aggregate(f"_v_{n}").alias(f"_p_{n}") for n in values])
+    earlier = Window.partitionBy(*g).orderBy("_range").rowsBetween(_START, -1)
+    parts = parts.select(*g, "_range", *[aggregate(f"_p_{n}").over(earlier).alias(f"_b_{n}") for n in values],
+                         *[aggregate(f"_p_{n}").over(Window.partitionBy(*g)).alias(f"{n}_total") for n in values])
+    # Grouping treats nulls as equal, and so must the join.
+    parts = parts.toDF(*[f"_g_{c}" if c in g or c == "_range" else c for c in parts.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in [*g, "_range"]]
+    within = Window.partitionBy("_range", *g).orderBy("_row").rowsBetween(_START, last)
+    joined = rows.join(parts, same)
+    for n in values:
+        own, before = aggregate(f"_v_{n}").over(within), F.col(f"_b_{n}")
+        both = F.greatest(own, before) if aggregate is F.max else F.coalesce(own, F.lit(0)) + F.coalesce(before, F.lit(0))
+        joined = joined.withColumn(n, both)
+    return joined.drop("_row", "_range", *[c for c in joined.columns if c[:3] in ("_v_", "_b_", "_g_")])
+
+
+def running_sums(df: DataFrame, values: dict[str, str | Column], order: list[Column | str], groups: list[str] | None = None) -> DataFrame:
+    """Add for each named value its sum over the group's rows up to this one, and the group's total as ``<name>_total``."""
+    return _running(df, values, F.sum, order, groups, 0)
+
+
+def running_sum(df: DataFrame, value: str, order: list[Column | str], groups: list[str] | None = None, out: str = "running") -> DataFrame:
+    """Add the sum of ``value`` over the group's rows up to this one."""
+    return running_sums(df, {out: value}, order, groups).drop(f"{out}_total")
+
+
+def running_max_before(df: DataFrame, value: str, order: list[Column | str], out: str = "prior_max") -> DataFrame:
+    """Greatest ``value`` among rows strictly earlier in ``order`` (NULL for the first row)."""
+    return _running(df, {out: value}, F.max, order, None, -1).drop(f"{out}_total")
 
 
-def running_max_before(df: DataFrame, value: str, order: list[str], out: str = "prior_max",
-                       n_buckets: int = 64) -> DataFrame:
-    """Greatest ``value`` among rows strictly earlier in ``order`` (NULL for the first row)."""
-    x = with_buckets(df, order[0], n_buckets)
-    tot = x.groupBy("_b").agg(F.max(value).alias("_bm"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    off = tot.withColumn("_off", F.max("_bm").over(before)).drop("_bm")
-    within = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    inner = F.max(value).over(within)
-    return (x.join(off, "_b").withColumn(out, F.greatest(F.col("_off"), inner))
-             .drop("_off", "_b"))
-
-
-def position(df: DataFrame, order: list[str], groups: list[str] | None = None, out: str = "pos",
-             n_buckets: int = 64) -> DataFrame:
+def position(df: DataFrame, order: list[Column | str], groups: list[str] | None = None, out: str = "pos") -> DataFrame:
     """0-based position of each row in ``order`` within its group."""
-    g = groups or []
-    x = with_buckets(df, order[0], n_buckets)
-    off = _offsets(x, g, F.lit(1), "_off")
-    within = Window.partitionBy(*g, "_b").orderBy(*order)
-    return (x.join(off, [*g, "_b"]).withColumn(out, F.col("_off") + F.row_number().over(within) - 1)
-             .drop("_off", "_b"))
+    return running_sum(df, F.lit(1), order, groups, out).withColumn(out, F.col(out) - 1)
 
 
-def numbered(df: DataFrame, order: list[F.Column | str], out: str = "place") -> DataFrame:
+def numbered(df: DataFrame, order: list[Column | str], out: str = "place") -> DataFrame:
     """Add each row's place (1, 2, 3, ...) in a global order.
 
-    The rows are cut into ranges of the order, each sorted by a task of its own, and a
-    row's place is its number in the range after all rows of the ranges before it. Only
-    the sizes of the ranges meet in one place, so any number of rows and groups will do.
-    The sorted rows are written once, so that the ranges stay as they are.
+    A row's place is its number in its range after all rows of the ranges before it.
     """
-    rows = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id())
-    rows = saved(rows, "ordered").withColumn("_range", F.shiftright("_row", 33))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    rows = in_order(df, order)
+    before = Window.orderBy("_range").rowsBetween(_START, -1)
     sizes = rows.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     place = F.col("_before") + F.col("_row").bitwiseAND((1 << 33) - 1) + 1
     return rows.join(F.broadcast(sizes), "_range").withColumn(out, place).drop("_range", "_row", "_before")
@@ -84,20 +81,10 @@ def numbered(df: DataFrame, order: list[F.Column | str], out: str = "place") ->
 def average_ranks(df: DataFrame, value: str, groups: list[str] | None = None, out: str = "rank") -> DataFrame:
     """Rank the rows of each group by falling ``value``; equal ones share the mean of their places.
 
-    Without ``groups`` the whole table is ranked. Only distinct values are sorted, in
-    ranges with a task for each, so neither a large group nor a frequent value gathers in
-    one place. Rows without a value get no rank.
+    Without ``groups`` the whole table is ranked. Only distinct values are sorted. Rows
+    without a value get no rank.
     """
     keys = groups or []
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    order = [*keys, F.col(value).desc()]
-    rows = counts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id())
-    rows = saved(rows, "values").withColumn("_range", F.shiftright("_row", 33))
-    # A group may span ranges: its rows in earlier ones come before those in this one.
-    sizes = rows.groupBy(*keys, "_range").agg(F.sum("_n").alias("_size"))
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select(*keys, "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
-    above = Window.partitionBy("_range", *keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    place = F.col("_before") + F.coalesce(F.sum("_n").over(above), F.lit(0)) + (F.col("_n") + 1) / 2
-    ranks = rows.join(sizes, [*keys, "_range"]).select(*keys, value, place.alias(out))
-    return df.join(ranks, [*keys, value], "left")
+    upto = running_sum(counts, "_n", [F.col(value).desc()], keys, "_upto")
+    return df.join(upto.select(*keys, value, (F.col("_upto") - (F.col("_n") - 1) / 2).alias(out)), [*keys, value], "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantfold.operators.ordering import running_sum
-from quantfold.session import scratch_path
+from quantfold.session import saved, scratch_path
 from quantfold.streaming import alerts as S
 from quantfold.sources.tables import read_table
 
@@ -16,24 +16,26 @@ from quantfold.sources.tables import read_table
 TXN_GLOB = "card_txns.parquet*"
 
 
-def txn_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+def _ingest(spark: SparkSession, root: str, then=None) -> str:
     table = scratch_path(spark, "txn_table")
-    S.ingest_transactions(spark, root, table, table + "-ckpt", TXN_GLOB)
-    return spark.read.parquet(table).select(*S.INGEST_COLUMNS)
+    S.ingest_transactions(spark, root, table, table + "-ckpt", TXN_GLOB, then=then)
+    return table
+
+
+def txn_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return S.ingested_transactions(spark, _ingest(spark, root))
 
 
 def adaptive_threshold_alerts(spark: SparkSession, root: str, initial: float = 2.5) -> DataFrame:
     out = scratch_path(spark, "alerts")
-    stream = S.read_txn_stream(spark, root, TXN_GLOB)
-    S.write_stream(S.adaptive_alerts_stream(stream, -F.col("v14"), initial), out, out + "-ckpt")
-    return spark.read.parquet(out).select("txn_id", "stream_key", "score", "threshold", "alert")
+    _ingest(spark, root, S.adaptive_alerts(out, lambda rows: S.scored_by_key(rows, -F.col("v14")), initial))
+    return S.decided_alerts(spark, out, initial).select("txn_id", "stream_key", "score", "threshold", "alert")
 
 
 def stream_alert_counts(spark: SparkSession, root: str, threshold: float = 2.5) -> DataFrame:
-    table = scratch_path(spark, "alert_counts")
-    stream = S.read_txn_stream(spark, root, TXN_GLOB)
-    S.alert_counts_stream(stream, -F.col("v14") > threshold, table, table + "-ckpt")
-    return S.alert_totals(spark.read.parquet(table))
+    counts = scratch_path(spark, "alert_counts")
+    _ingest(spark, root, S.alert_counts(counts, -F.col("v14") > threshold))
+    return S.alert_totals(spark.read.parquet(counts))
 
 
 def running_error_cost(spark: SparkSession, root: str, threshold: float = 2.5,
@@ -64,11 +66,14 @@ def fraud_stream_alerting(spark: SparkSession, root: str, model_path: str | None
         model_path = scratch_path(spark, "stream_model")
         model.write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)
-    stream = S.read_txn_stream(spark, root, TXN_GLOB).dropna(subset=fraud.FEATURES)
-    scored = model.transform(stream).withColumn("p_fraud", vector_to_array("probability")[1])
+
+    def score(rows: DataFrame) -> DataFrame:
+        scored = model.transform(rows.dropna(subset=fraud.FEATURES))
+        return S.scored_by_key(scored, vector_to_array("probability")[1])
+
     out = scratch_path(spark, "stream_alerts")
-    S.write_stream(S.adaptive_alerts_stream(scored, F.col("p_fraud"), initial=0.5), out, out + "-ckpt")
-    decisions = spark.read.parquet(out)
+    _ingest(spark, root, S.adaptive_alerts(out, score, initial=0.5))
+    decisions = saved(S.decided_alerts(spark, out, initial=0.5), "decisions")
     counts = S.alert_totals(S.confusion_by_key(decisions))
     final_t = decisions.groupBy("stream_key").agg(F.max_by("threshold", F.struct("event_ts", "txn_id")).alias("last_threshold"))
     return counts.join(final_t, "stream_key", "left")

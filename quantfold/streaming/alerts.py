@@ -1,90 +1,69 @@
 """Streaming card transactions: exactly-once ingest, adaptive alert thresholds and
 running alert counts.
 
-Sources are file streams read with the declared schema. Re-deliveries are dropped by
-``dropDuplicatesWithinWatermark`` on ``txn_id`` (bounded state under an ingest-time
-watermark). Sinks either use the Parquet file sink (exactly-once through its commit
-log) or ``foreachBatch`` writing one partition per batch id, which a replayed batch
-simply overwrites. Every stream keeps its progress in a checkpoint folder, so it can
-be stopped and restarted at any point.
+The source is a file stream read with the declared schema. Each batch writes one folder
+named after its batch id, which a replayed batch simply overwrites, so a stream can be
+stopped and restarted at any point. What depends on the order of events does not depend on
+the order of files: lateness is decided when the table is read, and thresholds move on only
+over rows that no later file should precede.
 """
 
 from __future__ import annotations
 
-import os
 from collections import deque
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quantfold.operators.ordering import running_max_before
 from quantfold.sources.tables import SCHEMAS
 
+INGEST_COLUMNS = ["txn_id", "event_ts", "ingest_ts", "card_id", "merchant_id", "channel", "amount", "label", "is_late"]
+
 
-def read_txn_stream(spark: SparkSession, folder: str, file_glob: str = "card_txns*.parquet",
-                    files_per_batch: int | None = None) -> DataFrame:
-    """Card transactions as a stream, copies removed, with UTC ``ingest_time``.
+def ingest_transactions(spark: SparkSession, folder: str, table: str, checkpoint: str, file_glob: str,
+                        files_per_batch: int | None = None, then: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Append each distinct transaction of the files once to ``table``, and hand the new ones of each batch to ``then``.
 
-    ``file_glob`` names files or folders of Parquet files. No watermark applies, as it
-    would drop rows of files that are delivered late; the ids seen stay in the stream's state.
+    ``file_glob`` names files or folders of Parquet files. A copy shares its ingest time
+    with the first delivery, so a batch is compared only with the table's partitions of the
+    ingest dates it holds, and the stream keeps no ids in its state. ``then`` gets the
+    batch's rows and id; it may run again for the same batch after a stop.
     """
     r = spark.readStream.schema(SCHEMAS["card_txns"])
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    s = r.parquet(f"{folder}/{file_glob}").withColumn("ingest_time", F.col("ingest_ts").cast("timestamp"))
-    return s.dropDuplicates(["txn_id"])
 
-
-def _run(query) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["txn_id"]).withColumn("channel", F.lower(F.trim("channel"))).withColumn("ingest_date", F.to_date("ingest_ts"))
+        if batch_id:
+            dates = [r[0] for r in batch.select(F.to_date("ingest_ts")).distinct().collect()]
+            known = spark.read.schema("txn_id long, batch_id long, ingest_date date").parquet(table)
+            rows = rows.join(known.where((F.col("batch_id") < batch_id) & F.col("ingest_date").isin(dates)), "txn_id", "left_anti")
+        path = f"{table}/batch_id={batch_id}"
+        rows.write.mode("overwrite").partitionBy("ingest_date").parquet(path)
+        if then:
+            then(spark.read.schema(SCHEMAS["card_txns"]).parquet(path), batch_id)
+
+    query = (r.parquet(f"{folder}/{file_glob}").writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     try:
         query.processAllAvailable()
     finally:
         query.stop()
 
 
-def normalised_channel() -> F.Column:
-    return F.lower(F.trim(F.col("channel")))
-
-
-INGEST_COLUMNS = ["txn_id", "event_ts", "ingest_ts", "card_id", "merchant_id", "channel", "amount", "label", "is_late"]
-
-
-def ingest_transactions(spark: SparkSession, folder: str, table: str, checkpoint: str, file_glob: str,
-                        files_per_batch: int | None = None, late_after_hours: float = 1.0) -> None:
-    """Append each distinct transaction once to ``table`` with a lateness flag.
+def ingested_transactions(spark: SparkSession, table: str, late_after_hours: float = 1.0) -> DataFrame:
+    """The ingested table with ``is_late``: whether a row's event came more than ``late_after_hours`` before the latest of those ingested earlier.
 
-    A row is late when its event time is more than ``late_after_hours`` before the
-    greatest event time of all rows ingested before it (by ingest_ts, then txn_id).
-    The running maximum is carried across batches in a small state table keyed by
-    batch id beside ``table``.
+    Earlier means by ingest_ts, then txn_id, in whatever order the files arrived.
     """
-    state_dir = table + "-max"
-    stream = read_txn_stream(spark, folder, file_glob, files_per_batch)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        prior = None
-        try:
-            st = spark.read.parquet(state_dir).where(F.col("batch_id") < batch_id)
-            prior = st.agg(F.max("max_event")).first()[0]
-        except Exception:
-            prior = None
-        rows = batch.drop("ingest_time").withColumn("channel", normalised_channel()).cache()
-        ordered = running_max_before(rows, "event_ts", ["ingest_ts", "txn_id"], out="_prior")
-        before = F.greatest(F.col("_prior"), F.lit(prior).cast("timestamp_ntz")) if prior is not None else F.col("_prior")
-        late = F.coalesce(F.col("event_ts") < before - F.expr(f"INTERVAL {int(late_after_hours * 3600)} SECONDS"), F.lit(False))
-        out = ordered.withColumn("is_late", late).select(*INGEST_COLUMNS).withColumn("batch_id", F.lit(batch_id))
-        out.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
-        mx = rows.agg(F.max("event_ts")).first()[0]
-        spark.createDataFrame([(batch_id, mx)], "batch_id long, max_event timestamp_ntz") \
-            .write.mode("overwrite").parquet(os.path.join(state_dir, f"batch={batch_id}"))
-        rows.unpersist()
-
-    q = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    _run(q)
+    rows = running_max_before(spark.read.schema(SCHEMAS["card_txns"]).parquet(table), "event_ts", ["ingest_ts", "txn_id"], out="_prior")
+    late = F.col("event_ts") < F.col("_prior") - F.expr(f"INTERVAL {int(late_after_hours * 3600)} SECONDS")
+    return rows.withColumn("is_late", F.coalesce(late, F.lit(False))).select(*INGEST_COLUMNS)
 
 
 def adaptive_threshold_kernel(initial: float = 2.5, window: int = 100, every: int = 50, min_buffer: int = 10,
@@ -118,70 +97,90 @@ def adaptive_threshold_kernel(initial: float = 2.5, window: int = 100, every: in
     return scan
 
 
-ALERT_SCHEMA = "txn_id long, event_ts timestamp_ntz, stream_key int, score double, threshold double, alert boolean, label int"
-ALERT_STATE = "t double, n long, buffer array<double>"
+# What a batch leaves behind: the state of each key, the rows decided, and those that still wait.
+STATE, DECIDED, WAITING = 0, 1, 2
+ALERTS = ("stream_key int, kind int, event_ts timestamp_ntz, txn_id long, score double, label int, "
+          "threshold double, alert boolean, seen long, recent array<double>")
 
 
-def adaptive_alerts_stream(stream: DataFrame, score: F.Column, initial: float = 2.5, window: int = 100,
-                           key: F.Column | None = None) -> DataFrame:
-    """Keyed state (threshold, count, last ``window`` scores) carried across batches."""
-    scan = adaptive_threshold_kernel(initial, window)
-    keyed = (stream.withColumn("score", score).where(F.col("score").isNotNull())
-             .withColumn("stream_key", (key if key is not None else F.pmod(F.col("card_id"), F.lit(4))).cast("int"))
-             .select("txn_id", "event_ts", "stream_key", "score", "label"))
-
-    def step(k, batches, state):
-        if state.exists:
-            t, n, b = state.get
-            buf = deque(b or [], maxlen=window)
-        else:
-            t, n, buf = initial, 0, deque(maxlen=window)
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        out, t, n = scan(pdf, t, n, buf)
-        state.update((float(t), int(n), [float(v) for v in buf]))
-        yield out
-
-    return keyed.groupBy("stream_key").applyInPandasWithState(
-        step, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def adaptive_alerts_batch(df: DataFrame, score: F.Column, initial: float = 2.5, window: int = 100) -> DataFrame:
-    """The same scan over a static table, one pandas group per stream key."""
+def _decide(rows: DataFrame, initial: float, window: int) -> DataFrame:
+    """Decide rows in event order, key by key, from the state row that a key may begin with; each key's new state follows."""
     scan = adaptive_threshold_kernel(initial, window)
-    keyed = (df.withColumn("score", score).where(F.col("score").isNotNull())
-             .withColumn("stream_key", F.pmod(F.col("card_id"), F.lit(4)).cast("int"))
-             .select("txn_id", "event_ts", "stream_key", "score", "label"))
+    columns = [c.split()[0] for c in ALERTS.split(", ")]
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, t, n, recent = None, initial, 0, deque(maxlen=window)
+
+        def state() -> pd.DataFrame:
+            return pd.DataFrame([dict.fromkeys(columns) | {"stream_key": key, "kind": STATE, "threshold": t, "seen": n, "recent": list(recent)}])
+
+        for pdf in frames:
+            for this, part in pdf.groupby("stream_key", sort=False, dropna=False):
+                if key is not None and this != key:
+                    yield state()
+                if this != key:
+                    key, t, n, recent = this, initial, 0, deque(maxlen=window)
+                if part["kind"].iloc[0] == STATE:
+                    kept = part.iloc[0]
+                    t, n, recent = kept["threshold"], int(kept["seen"]), deque(kept["recent"], maxlen=window)
+                    part = part.iloc[1:]
+                if len(part):
+                    out, t, n = scan(part, t, n, recent)
+                    yield out.assign(kind=DECIDED, seen=None, recent=None)[columns]
+        if key is not None:
+            yield state()
+
+    return rows.repartition("stream_key").sortWithinPartitions("stream_key", "kind", "event_ts", "txn_id").mapInPandas(run, ALERTS)
+
+
+def scored_by_key(rows: DataFrame, score: F.Column) -> DataFrame:
+    """Transactions with a score as rows to decide; the stream key is card_id mod 4."""
+    none = {c.split()[0]: F.lit(None).cast(c.split()[1]) for c in ALERTS.split(", ")[6:]}
+    return (rows.withColumns({"score": score.cast("double"), "stream_key": F.pmod("card_id", F.lit(4)).cast("int"), "kind": F.lit(DECIDED), **none})
+            .where("score IS NOT NULL AND stream_key IS NOT NULL").select(*[c.split()[0] for c in ALERTS.split(", ")]))
+
+
+def adaptive_alerts(path: str, score: Callable[[DataFrame], DataFrame], initial: float = 2.5, window: int = 100,
+                    settled_after: str = "INTERVAL 10 DAYS") -> Callable[[DataFrame, int], None]:
+    """A step for :func:`ingest_transactions` that raises alerts by a threshold which adapts to each key's last scores.
+
+    ``score`` turns a batch into rows like those of :func:`scored_by_key`. A row waits until
+    events ``settled_after`` later have come in, and is then decided in event order, so files
+    may arrive in any order within that time. A row that comes later still is decided with
+    the next batch. Thresholds, last scores and waiting rows are kept in the batch's folder.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = score(batch)
+        if batch_id:
+            rows = rows.unionByName(batch.sparkSession.read.schema(ALERTS).parquet(f"{path}/batch_id={batch_id - 1}").where(F.col("kind") != DECIDED))
+        latest = rows.agg(F.max("event_ts")).first()[0]
+        settled = (F.col("kind") == STATE) | F.col("event_ts").isNull() | (F.col("event_ts") <= F.lit(latest).cast("timestamp_ntz") - F.expr(settled_after))
+        decided = _decide(rows.where(settled).withColumn("kind", F.when(F.col("kind") == STATE, STATE).otherwise(DECIDED)), initial, window)
+        decided.unionByName(rows.where(~settled).withColumn("kind", F.lit(WAITING))).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out, _, _ = scan(pdf, initial, 0, deque(maxlen=window))
-        return out
+    return process
 
-    return keyed.groupBy("stream_key").applyInPandas(run, ALERT_SCHEMA)
 
+def decided_alerts(spark: SparkSession, path: str, initial: float = 2.5, window: int = 100) -> DataFrame:
+    """All decisions so far. Rows that still wait are decided as if the feed ended here; later batches may change those."""
+    found = spark.read.schema(f"{ALERTS}, batch_id long").parquet(path)
+    last = found.agg(F.max("batch_id")).first()[0]
+    rest = _decide(found.where((F.col("batch_id") == last) & (F.col("kind") != DECIDED)).drop("batch_id"), initial, window)
+    return found.drop("batch_id").unionByName(rest).where(F.col("kind") == DECIDED).select("txn_id", "event_ts", "stream_key", "score", "threshold", "alert", "label")
 
-def write_stream(df: DataFrame, path: str, checkpoint: str) -> None:
-    q = (df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start())
-    _run(q)
 
+def alert_counts(table: str, alert: F.Column) -> Callable[[DataFrame, int], None]:
+    """A step for :func:`ingest_transactions` that counts hits and errors of ``alert`` per stream key.
 
-def alert_counts_stream(stream: DataFrame, alert: F.Column, table: str, checkpoint: str,
-                        fp_cost: float = 10.0, fn_cost: float = 500.0) -> None:
-    """Per-batch confusion counts per stream key, one partition per batch id; the
-    running totals are the sums over batches (see :func:`alert_totals`)."""
-    keyed = stream.withColumn("alert", alert).where(F.col("alert").isNotNull()) \
-        .withColumn("stream_key", F.pmod(F.col("card_id"), F.lit(4)).cast("int"))
+    Each batch leaves its own counts; the running totals are their sums (see :func:`alert_totals`).
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        counts = confusion_by_key(batch)
-        counts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(os.path.join(table, f"batch_id={batch_id}"))
+        rows = batch.withColumn("alert", alert).where(F.col("alert").isNotNull()).withColumn("stream_key", F.pmod("card_id", F.lit(4)).cast("int"))
+        confusion_by_key(rows).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    q = (keyed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    _run(q)
+    return process
 
 
 def confusion_by_key(df: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def test_ingest_survives_restart_and_matches_single_run(spark, sf_dir, tmp_path)
     for i, f in enumerate(files[2:], start=2):
         shutil.copy(f, src / f"card_txns_{i}.parquet")
     S.ingest_transactions(spark, str(src), table, ckpt, "card_txns*.parquet", files_per_batch=1)
-    got = spark.read.parquet(table)
+    got = S.ingested_transactions(spark, table)
     whole = streams.txn_stream_ingest(spark, sf_dir)
     assert got.count() == got.select("txn_id").distinct().count() == whole.count()
     diff = got.select(*S.INGEST_COLUMNS).exceptAll(whole)
@@ -97,3 +97,27 @@ def test_table_as_folder_and_a_file_delivered_late(spark, sf_dir, tmp_path):
     target = str(tmp_path / "out")
     S.ingest_transactions(spark, str(tmp_path), target, f"{target}-ckpt", "card_txns.parquet", files_per_batch=1)
     assert spark.read.parquet(target).count() == table.select("txn_id").distinct().count()
+
+
+def test_order_of_files_changes_nothing(spark, sf_dir, tmp_path):
+    rows = read_table(spark, sf_dir, "card_txns").toPandas().sort_values("ingest_ts", kind="mergesort")
+    parts = np.array_split(rows, 12)
+    parts[3], parts[4] = parts[4], parts[3]  # one file is delivered late
+    folder = tmp_path / "card_txns.parquet"
+    folder.mkdir()
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, SCHEMAS["card_txns"]).coalesce(1).write.parquet(str(tmp_path / f"p{i}"))
+        next((tmp_path / f"p{i}").glob("part-*.parquet")).rename(folder / f"{i:02}.parquet")
+    table, alerts = str(tmp_path / "table"), str(tmp_path / "alerts")
+    then = S.adaptive_alerts(alerts, lambda batch: S.scored_by_key(batch, -F.col("v14")), settled_after="INTERVAL 40 DAYS")
+    S.ingest_transactions(spark, str(tmp_path), table, f"{table}-ckpt", "card_txns.parquet", files_per_batch=1, then=then)
+    assert spark.read.parquet(alerts).where(F.col("kind") == S.DECIDED).select("batch_id").distinct().count() > 3
+    got = S.decided_alerts(spark, alerts).select("txn_id", "stream_key", "score", "threshold", "alert")
+    assert got.exceptAll(streams.adaptive_threshold_alerts(spark, sf_dir)).isEmpty() and got.count() == got.distinct().count()
+    late = S.ingested_transactions(spark, table)
+    assert late.exceptAll(streams.txn_stream_ingest(spark, sf_dir)).isEmpty()
+    # The same in plain pandas.
+    once = rows.drop_duplicates("txn_id").sort_values(["ingest_ts", "txn_id"])
+    before = once.event_ts.cummax().shift()
+    want = set(once.txn_id[once.event_ts < before - pd.Timedelta(hours=1)])
+    assert {r["txn_id"] for r in late.where("is_late").collect()} == want and want
