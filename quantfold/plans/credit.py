@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quantfold.operators import credit as C
 from quantfold.operators import evaluate as E
+from quantfold.operators.quantiles import exact_quantiles
 from quantfold.operators.stats import describe_columns
 from quantfold.session import scratch_path
 from quantfold.sources.tables import SCHEMAS, read_table, require_columns, table_path
@@ -55,7 +56,7 @@ def impute_encode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _groups(prep: DataFrame) -> DataFrame:
-    median = prep.agg(F.median("annual_inc")).first()[0]
+    median = exact_quantiles(prep, ["annual_inc"], [0.5])["annual_inc"][0]
     return C.sensitive_groups(prep, median)
 
 

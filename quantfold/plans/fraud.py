@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quantfold.operators import anomaly as A
 from quantfold.operators import evaluate as E
 from quantfold.operators.ordering import position
+from quantfold.operators.quantiles import exact_quantiles
 from quantfold.operators.retrieval import blocked_top_k
 from quantfold.operators.stats import equal_width_histogram
 from quantfold.session import scratch_path
@@ -142,6 +143,10 @@ def txn_knn_graph(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     return fwd.unionAll(back)
 
 
+def quantile(df: DataFrame, column: str, p: float) -> float | None:
+    return exact_quantiles(df, [column], [p])[column][0]
+
+
 def fraud_share(df: DataFrame) -> float:
     return float(df.agg(F.avg("label")).first()[0] or 0.0)
 
@@ -149,7 +154,7 @@ def fraud_share(df: DataFrame) -> float:
 def local_outlier_factor(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     t = complete_txns(spark, root).cache()
     lof = A.local_outlier_factor(t, t.where(F.col("label") == 0), V_COLUMNS, k)
-    cut = lof.agg(F.percentile("lof", 1 - fraud_share(t))).first()[0]
+    cut = quantile(lof, "lof", 1 - fraud_share(t))
     return lof.withColumn("flag", F.col("lof") > F.lit(cut))
 
 
@@ -157,7 +162,7 @@ def isolation_forest_scores(spark: SparkSession, root: str, n_trees: int = 200)
     t = complete_txns(spark, root).cache()
     trees, size = A.fit_isolation_forest(t.where(F.col("label") == 0), FEATURES, n_trees)
     s = A.isolation_scores(t, trees, size, FEATURES).cache()
-    cut = s.agg(F.percentile("score", 1 - fraud_share(t))).first()[0]
+    cut = quantile(s, "score", 1 - fraud_share(t))
     return s.withColumn("flag", F.col("score") > F.lit(cut))
 
 
@@ -165,7 +170,7 @@ def reconstruction_error_flags(spark: SparkSession, root: str, k: int = 4, q: fl
     t = complete_txns(spark, root).cache()
     normal = t.where(F.col("label") == 0)
     err = A.pca_reconstruction(t, normal, FEATURES, k).join(t.select("txn_id", "label"), "txn_id").cache()
-    cut = err.where(F.col("label") == 0).agg(F.percentile("error", q)).first()[0]
+    cut = quantile(err.where(F.col("label") == 0), "error", q)
     return err.select("txn_id", "error", (F.col("error") > F.lit(cut)).alias("flag"))
 
 
@@ -233,9 +238,8 @@ def fraud_model_training(spark: SparkSession, root: str) -> DataFrame:
     trees, size = A.fit_isolation_forest(normal, FEATURES, 100)
     iso = A.isolation_scores(test, trees, size, FEATURES).join(test.select("txn_id", "label"), "txn_id")
     rec = A.pca_reconstruction(test, normal, FEATURES, 4).join(test.select("txn_id", "label"), "txn_id")
-    iso_cut = A.isolation_scores(train, trees, size, FEATURES).agg(
-        F.percentile("score", 1 - fraud_share(train))).first()[0]
-    rec_cut = A.pca_reconstruction(normal, normal, FEATURES, 4).agg(F.percentile("error", 0.95)).first()[0]
+    iso_cut = quantile(A.isolation_scores(train, trees, size, FEATURES), "score", 1 - fraud_share(train))
+    rec_cut = quantile(A.pca_reconstruction(normal, normal, FEATURES, 4), "error", 0.95)
     anomaly = (iso.select("txn_id", "label", F.lit("isolation_forest").alias("model"), "score",
                           (F.col("score") > iso_cut).cast("int").alias("pred"))
                .unionByName(rec.select("txn_id", "label", F.lit("reconstruction").alias("model"),
