@@ -1,14 +1,16 @@
 """Building retrievable documents from articles, macro observations and fundamentals,
-and maintaining the partitioned document index."""
+and keeping the lasting document index up to date."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quantfold.functions.text import blank_to_null, iso_timestamp
-
-INDEX_COLUMNS = ["collection", "doc_id", "text", "ticker", "published_at", "source", "article_id"]
+from quantfold.sources.lasting import next_run, read_lasting, write_lasting
 
 
 def news_documents(articles: DataFrame, headline_only: bool = False) -> DataFrame:
@@ -110,39 +112,34 @@ def fundamentals_documents(rows: DataFrame) -> DataFrame:
         .dropDuplicates(["doc_id"])
 
 
-def write_index(spark: SparkSession, docs: DataFrame, path: str, collection: str,
-                rebuild: bool = False) -> int:
-    """Append the documents whose (collection, doc_id) is not yet indexed; return the count added.
+def add_documents(docs: DataFrame, path: str, rebuild: bool = False) -> int:
+    """Add the documents whose doc_id the lasting index at ``path`` lacks; return how many there were.
+
+    Each row keeps the number of the run that added it as ``run``. Documents already there
+    stay as they are. ``rebuild`` replaces the index by ``docs``.
+    """
+    known = None if rebuild else read_lasting(docs.sparkSession, path)
+    new = docs if known is None else docs.join(known.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return write_lasting(new.withColumn("run", F.lit(next_run(docs.sparkSession, path))), path, whole=rebuild)
+
+
+def refresh_index(sources: dict[str, Callable[[], DataFrame]], path: str, wanted: list[str] | None = None,
+                  rebuild: bool = False) -> dict[str, int]:
+    """Bring the documents of each source up to date; return how many were added, -1 where a source failed.
 
-    The index is Parquet partitioned by collection. ``rebuild`` replaces the
-    collection's partition (dynamic partition overwrite) instead of appending. The
-    anti-join against the existing ids runs before anything expensive is computed on
-    the new rows.
+    ``sources`` gives each source's name and how to build its documents. ``wanted`` limits
+    the run to some of them; an unknown name is an error. A failed source leaves its
+    documents as they were, and the next run takes it up again.
     """
-    from pyspark.sql.utils import AnalysisException
-    rows = docs.withColumn("collection", F.lit(collection))
-    for c in INDEX_COLUMNS:
-        if c not in rows.columns:
-            rows = rows.withColumn(c, F.lit(None).cast("string"))
-    rows = rows.select(*[F.col(c).cast("string").alias(c) if c not in ("published_at", "article_id") else F.col(c)
-                         for c in INDEX_COLUMNS])
-    rows = rows.withColumn("published_at", F.col("published_at").cast("timestamp")) \
-        .withColumn("article_id", F.col("article_id").cast("long"))
-    existing = None
-    if not rebuild:
+    if unknown := set(wanted or []) - set(sources):
+        raise ValueError(f"unknown sources: {', '.join(sorted(unknown))}")
+    added = {}
+    for name in wanted or sources:
         try:
-            existing = spark.read.parquet(path).where(F.col("collection") == collection).select("collection", "doc_id")
-        except AnalysisException:
-            existing = None
-    new = rows if existing is None else rows.join(existing, ["collection", "doc_id"], "left_anti")
-    new = new.cache()
-    added = new.count()
-    if rebuild:
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("collection").parquet(path))
-    elif added:
-        new.write.mode("append").partitionBy("collection").parquet(path)
-    new.unpersist()
+            added[name] = add_documents(sources[name](), f"{path}/{name}", rebuild)
+        except Exception:
+            logging.getLogger(__name__).exception("documents of %s were not refreshed", name)
+            added[name] = -1
     return added
 
 
@@ -151,9 +148,3 @@ def index_stats(index: DataFrame) -> DataFrame:
     series = F.when(F.col("collection") == "macro", F.sort_array(F.collect_set("series_id"))) \
         .otherwise(F.array().cast("array<string>"))
     return index.groupBy("collection").agg(F.count(F.lit(1)).alias("n_docs"), series.alias("series"))
-
-
-def latest_per_key(df: DataFrame, keys: list[str], order: str, n: int = 1) -> DataFrame:
-    """The ``n`` newest rows per key by ``order`` (Spark pushes the limit into the window)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    return df.withColumn("recent_rank", F.row_number().over(w)).where(F.col("recent_rank") <= n)

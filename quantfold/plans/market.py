@@ -17,7 +17,8 @@ from quantfold.operators import recursive, stats, timeseries
 from quantfold.operators.forecast import forecast_with_interval
 from quantfold.operators.ordering import average_ranks
 from quantfold.operators.selection import best_per_key
-from quantfold.session import saved
+from quantfold.session import saved, scratch_path
+from quantfold.sources.lasting import read_lasting, write_lasting
 from quantfold.sources.tables import read_table
 
 BENCHMARK = "MKTX"
@@ -68,20 +69,16 @@ def publish_bars(table: DataFrame) -> DataFrame:
                  .drop("seen"))
 
 
-def bar_ingest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Load delivered bars and merge them into a clean table keyed by (symbol, trade_date).
+def bar_ingest_upsert(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Merge delivered bars into the clean table at ``path``, keyed by (symbol, trade_date), and return it.
 
-    The merged state is written to a fresh folder under the session's checkpoint root,
-    invalid bars are also written to a quarantine table beside it, and the published
-    table is read back. Writing to a new folder per run means a failed run leaves the
-    previous state intact and a rerun simply repeats the merge.
+    Readers see the table of the last finished run until the merge is complete. Invalid bars
+    are also written to ``<path>-quarantine``. Without a path the table is a new one.
     """
-    from quantfold.session import scratch_path
-    target = scratch_path(spark, "clean_bars")
-    merged = merge_bars(None, _bars(spark, root))
-    merged.write.mode("overwrite").parquet(target)
-    table = publish_bars(spark.read.parquet(target))
-    table.where(~F.col("is_valid")).write.mode("overwrite").parquet(target + "-quarantine")
+    path = path or scratch_path(spark, "clean-bars")
+    write_lasting(merge_bars(read_lasting(spark, path), _bars(spark, root)), path, whole=True)
+    table = publish_bars(read_lasting(spark, path))
+    write_lasting(table.where(~F.col("is_valid")), f"{path}-quarantine", whole=True)
     return table
 
 

@@ -3,6 +3,8 @@ table of questions, and the checks applied to stored model answers."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from quantfold.operators import documents as D
 from quantfold.operators import retrieval as RT
 from quantfold.operators import routing
 from quantfold.operators.selection import select_under_quotas
+from quantfold.sources.lasting import read_lasting, write_lasting
 from quantfold.sources.tables import read_table
 from quantfold.session import scratch_path
 
@@ -19,23 +22,54 @@ def _news(spark: SparkSession, root: str, headline_only: bool = False) -> DataFr
     return D.news_documents(read_table(spark, root, "articles"), headline_only)
 
 
-def news_index_build(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
-    """Index news documents, appending only unseen doc_ids; a second run adds nothing.
+def news_index_build(spark: SparkSession, root: str, path: str | None = None, rebuild: bool = False) -> DataFrame:
+    """Add the news documents that the index at ``path`` lacks, and return the whole index.
 
-    The counts added by each run are written beside the index as a small run log.
+    Each document keeps the number of the run that added it. Without a path the index is a new one.
     """
-    path = scratch_path(spark, "doc_index")
-    docs = _news(spark, root)
-    added = [D.write_index(spark, docs, path, "news", rebuild=rebuild),
-             D.write_index(spark, docs, path, "news")]
-    spark.createDataFrame([(i, n) for i, n in enumerate(added)], "run int, added long") \
-        .write.mode("overwrite").parquet(path + "-runs")
-    idx = spark.read.parquet(path).where(F.col("collection") == "news")
-    return idx.select("doc_id", "article_id", "ticker", "published_at", "source", "text")
+    path = path or scratch_path(spark, "news-index")
+    D.add_documents(_news(spark, root), path, rebuild)
+    return read_lasting(spark, path).select("doc_id", "article_id", "ticker", "published_at", "source", "text")
+
+
+def _sources(articles: DataFrame, fundamentals: DataFrame, macro: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """How to build the documents of each source from the rows of its table."""
+    columns = ("doc_id", "ticker", "doc_date", "text")
+    return {
+        "news": lambda: D.news_documents(articles).withColumn("doc_date", F.to_date("published_at")).select(*columns),
+        "fundamentals": lambda: D.fundamentals_documents(fundamentals).withColumnsRenamed({"symbol": "ticker", "fiscal_date_ending": "doc_date"}).select(*columns),
+        "macro": lambda: D.macro_documents(D.latest_vintage(macro)).withColumns({"ticker": F.lit(None).cast("string"), "doc_date": F.col("obs_date")}).select(*columns),
+    }
 
 
-def macro_latest_vintage(spark: SparkSession, root: str, recent: int = 50) -> DataFrame:
-    cur = D.latest_vintage(read_table(spark, root, "macro_obs"))
+def document_index_refresh(spark: SparkSession, root: str, path: str | None = None, cutoff: str = "2024-01-01") -> DataFrame:
+    """One lasting index of all documents, filled by a first run on what was known before ``cutoff`` and a second one on everything.
+
+    ``<path>-report`` lists what each run added per source.
+    """
+    path = path or scratch_path(spark, "document-index")
+    tables = {name: read_table(spark, root, name) for name in ("articles", "fundamentals", "macro_obs")}
+    dated = {"articles": F.to_date("published_at"), "fundamentals": F.col("fiscal_date_ending"), "macro_obs": F.col("vintage")}
+    early = [table.where(dated[name] < F.lit(cutoff).cast("date")) for name, table in tables.items()]
+    report = [(source, run, added) for run, seen in enumerate((early, tables.values()), 1)
+              for source, added in D.refresh_index(_sources(*seen), path).items()]
+    spark.createDataFrame(report, "source string, run int, added long").coalesce(1).write.mode("overwrite").parquet(f"{path}-report")
+    found = None
+    for source in _sources(*early):
+        part = read_lasting(spark, f"{path}/{source}").select(F.lit(source).alias("source"), "doc_id", "run", "ticker", "doc_date", "text")
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
+def macro_latest_vintage(spark: SparkSession, root: str, recent: int = 50, path: str | None = None) -> DataFrame:
+    """Merge published figures into the lasting table at ``path``, and return the current one of each date.
+
+    Only vintages that the table lacks are added. Without a path the table is a new one.
+    """
+    path, key = path or scratch_path(spark, "macro-vintages"), ["series_id", "obs_date", "vintage"]
+    known, published = read_lasting(spark, path), read_table(spark, root, "macro_obs").dropDuplicates(key)
+    write_lasting(published if known is None else published.join(known, key, "left_anti").select(*published.columns), path)
+    cur = D.latest_vintage(read_lasting(spark, path))
     w = Window.partitionBy("series_id").orderBy(F.col("obs_date").desc())
     return (cur.withColumn("recent_rank", F.row_number().over(w).cast("int"))
                .withColumn("recent", F.col("recent_rank") <= recent))
@@ -45,13 +79,11 @@ def macro_documents(spark: SparkSession, root: str) -> DataFrame:
     return D.macro_documents(D.latest_vintage(read_table(spark, root, "macro_obs")))
 
 
-def fundamentals_index_build(spark: SparkSession, root: str) -> DataFrame:
-    path = scratch_path(spark, "fundamentals_index")
-    docs = D.fundamentals_documents(read_table(spark, root, "fundamentals"))
-    D.write_index(spark, docs.withColumnRenamed("symbol", "ticker"), path, "fundamentals")
-    idx = spark.read.parquet(path)
-    return idx.join(docs.select("doc_id", "symbol", "period", "fiscal_date_ending"), "doc_id") \
-        .select("doc_id", "symbol", "period", "fiscal_date_ending", "collection", "text")
+def fundamentals_index_build(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Add the fundamentals documents that the index at ``path`` lacks, and return the whole index."""
+    path = path or scratch_path(spark, "fundamentals-index")
+    D.add_documents(D.fundamentals_documents(read_table(spark, root, "fundamentals")), path)
+    return read_lasting(spark, path).select("doc_id", "symbol", "period", "fiscal_date_ending", "collection", "text")
 
 
 def article_dedup(spark: SparkSession, root: str) -> DataFrame:
