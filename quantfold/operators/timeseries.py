@@ -217,3 +217,20 @@ def robust_scale(rows: DataFrame, features: list[str], train: int = 70, val: int
         spread = F.when(q[2] > q[0], q[2] - q[0]).otherwise(1.0)
         out = out.withColumn(c, F.greatest(F.least((F.col(c) - q[1]) / spread, F.lit(limit)), F.lit(-limit)))
     return out.drop("_kept", *[f"_q_{c}" for c in features])
+
+
+def as_known(obs: DataFrame, calendar: DataFrame) -> DataFrame:
+    """For each date of ``calendar`` (trade_date) the latest figure of every series that was published by then.
+
+    ``obs`` has series_id, obs_date, vintage, value and more. Of the figures known, that of the
+    latest obs_date counts, in its latest vintage. What is known changes with publications
+    only, so each series is cut into spans between them, which then meet the calendar.
+    """
+    rest = [c for c in obs.columns if c not in ("series_id", "obs_date", "vintage")]
+    best = obs.where(F.col("value").isNotNull()).groupBy("series_id", "vintage").agg(F.max(F.struct("obs_date", "vintage", *rest)).alias("best"))
+    order = Window.partitionBy("series_id").orderBy("vintage")
+    known = best.select("series_id", F.max("best").over(order).alias("best"), F.col("vintage").alias("first_date"), F.lead("vintage").over(order).alias("until"))
+    last = calendar.agg(F.max("trade_date").alias("last"))
+    spans = known.join(F.broadcast(last), F.col("first_date") <= F.col("last")).withColumn("last_date", F.least(F.date_sub("until", 1), "last"))
+    days = spans.select("series_id", "best", F.explode(F.sequence("first_date", "last_date")).alias("trade_date"))
+    return days.join(calendar, "trade_date").select("trade_date", "series_id", "best.*")

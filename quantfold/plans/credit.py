@@ -81,9 +81,13 @@ def group_fairness_audit(spark: SparkSession, root: str) -> DataFrame:
 CF_FEATURES = ["dti", "annual_inc", "int_rate_pct"]
 
 
-def linear_default_score(v: dict) -> F.Column:
-    """Stand-in linear default score used to exercise the explanation jobs."""
-    return C.logistic(0.08 * v["dti"] - 0.00002 * v["annual_inc"] + 0.1 * v["int_rate_pct"] - 2)
+def linear_default_log_odds(x: dict) -> F.Column:
+    """Log-odds of default under the stand-in linear score."""
+    return 0.08 * x["dti"] - 0.00002 * x["annual_inc"] + 0.1 * x["int_rate_pct"] - 2
+
+
+def linear_default_score(x: dict) -> F.Column:
+    return C.logistic(linear_default_log_odds(x))
 
 
 def score_counterfactuals(spark: SparkSession, root: str) -> DataFrame:
@@ -109,6 +113,18 @@ def loan_what_if(spark: SparkSession, root: str, scenarios: dict[str, dict] | No
     return C.what_if(prep, scenarios, score_fn, features, medians)
 
 
+def representative_loans(spark: SparkSession, root: str, log_odds=linear_default_log_odds, features: list[str] = CF_FEATURES) -> DataFrame:
+    """The riskiest, the safest and the most borderline loan, and what each feature adds to their log-odds of default.
+
+    ``log_odds`` maps feature columns to a sum of one term for each. A feature's contribution
+    is the change it makes when all others stand at their means over the training loans.
+    """
+    prep = _prepared(spark, root)
+    filled = C.impute(prep, C.fit_medians(prep.where(C.train_mask()), features))
+    means = filled.where(C.train_mask()).agg(*[F.avg(f).alias(f) for f in features]).first().asDict()
+    return C.representatives(filled, log_odds, features, means)
+
+
 AGREE_FEATURES = ["dti", "annual_inc", "int_rate_pct", "revol_util_pct", "loan_amnt"]
 METHOD_A = [0.8, -0.5, 1.0, 0.3, 0.2]
 METHOD_B = [0.7, -0.6, 0.9, 0.5, 0.1]

@@ -15,6 +15,7 @@ from quantfold.operators import routing
 from quantfold.operators.selection import select_under_quotas
 from quantfold.sources.lasting import read_lasting, write_lasting
 from quantfold.sources.tables import read_table
+from quantfold.operators.timeseries import as_known
 from quantfold.session import scratch_path
 
 
@@ -75,6 +76,15 @@ def macro_latest_vintage(spark: SparkSession, root: str, recent: int = 50, path:
                .withColumn("recent", F.col("recent_rank") <= recent))
 
 
+def macro_as_known(spark: SparkSession, root: str, series_ids: list[str] | None = None) -> DataFrame:
+    """What each macro series was known to stand at on every trading day, untouched by later revisions."""
+    obs = read_table(spark, root, "macro_obs")
+    if series_ids is not None:
+        obs = obs.where(F.col("series_id").isin(series_ids))
+    known = as_known(obs, read_table(spark, root, "price_bars").select("trade_date").distinct())
+    return known.select("trade_date", "series_id", "obs_date", "vintage", "value", "name", "category")
+
+
 def macro_documents(spark: SparkSession, root: str) -> DataFrame:
     return D.macro_documents(D.latest_vintage(read_table(spark, root, "macro_obs")))
 

@@ -10,7 +10,7 @@ from quantfold.operators import bars as B
 from quantfold.operators.ordering import average_ranks, numbered
 from quantfold.operators.portfolio import capped_sharpe_weights, shrunk_moments, simplex_qp
 from quantfold.operators.selection import select_under_quotas
-from quantfold.plans import market, news, portfolio
+from quantfold.plans import credit, market, news, portfolio
 from quantfold.sources.tables import read_table
 
 
@@ -164,3 +164,20 @@ def test_strategy_comparison_matches_pandas(spark, sf_dir):
             np.testing.assert_allclose(got.loc[(portfolio_id, strategy)].to_numpy(float), want, rtol=1e-7)
             seen.add((portfolio_id, strategy))
     assert seen == set(got.index) and seen
+
+
+def test_representative_loans_explain_their_scores(spark, sf_dir):
+    got = credit.representative_loans(spark, sf_dir).toPandas()
+    names = ["dti", "annual_inc", "int_rate_pct"]
+    loans = credit._prepared(spark, sf_dir).select("loan_id", "issue_d", *names).toPandas().set_index("loan_id")
+    train = pd.to_datetime(loans.issue_d) < "2019-01-01"
+    loans = loans[names].astype(float)
+    loans = loans.fillna(loans[train].median())
+    z = loans @ [0.08, -0.00002, 0.1] - 2
+    first = lambda s: s.sort_index().idxmin()
+    want = {"riskiest": first(-z), "safest": first(z), "borderline": first(z.abs())}
+    assert got.drop_duplicates("profile").set_index("profile").loan_id.to_dict() == want
+    for _, rows in got.groupby("profile"):
+        loan = rows.loan_id.iloc[0]
+        np.testing.assert_allclose(rows.base.iloc[0] + rows.contribution.sum(), z[loan], rtol=1e-9)
+        np.testing.assert_allclose(rows.set_index("feature").contribution[names], (loans.loc[loan] - loans[train].mean()) * [0.08, -0.00002, 0.1], rtol=1e-6, atol=1e-9)
