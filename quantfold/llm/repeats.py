@@ -164,6 +164,7 @@ def _again(table: pa.Table, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     earliest = np.full(len(size), np.iinfo(np.int64).max)
     np.minimum.at(earliest, number, doc)
     rank = suffix_ranks(b"".join(phrases))
+    del phrases, parse
     origin = np.full(len(rank), np.iinfo(np.int64).max)
     suffix = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
     np.minimum.at(origin, rank[suffix], np.repeat(earliest, count))
@@ -200,7 +201,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], names=list(kinds))
 
 
-def without_repeated_strings(docs: DataFrame, bits: int = 26, range_bytes: int = 1 << 22) -> DataFrame:
+def without_repeated_strings(docs: DataFrame, bits: int = 26, range_bytes: int = 1 << 21) -> DataFrame:
     """Cut from each text every 50-byte string that also starts in a document with a smaller doc_id.
 
     Returns a row for each row of `docs` (doc_id, text): doc_id, n_bytes of the text in
