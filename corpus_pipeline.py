@@ -13,7 +13,7 @@ from quantfold.llm.exact import exact_groups
 from quantfold.llm.leaks import benchmark_leaks
 from quantfold.llm.packing import default_vocabulary, packed_sequences
 from quantfold.llm.similar import similar_documents
-from quantfold.llm.store import saved
+from quantfold.llm.store import may_be_in, saved
 from quantfold.llm.toxicity import labelled_texts, toxicity_scores
 
 
@@ -24,14 +24,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group with equal texts."""
-    return exact_groups(docs).where("kept").select(*docs.columns)
+    """One row of each group with equal texts, that of the smallest doc_id; of rows that share it too, any."""
+    return exact_groups(docs).where("kept").dropDuplicates(["text_sha256"]).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that similar texts connect."""
-    copies = similar_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group that similar texts connect, that of the smallest doc_id.
+
+    No two texts are equal here. So a row whose doc_id is missing, or used by other rows
+    too, goes by a hash of its text, which comes after all ids.
+    """
+    shared = may_be_in(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    by_text = F.xxhash64("text").bitwiseAND((1 << 61) - 1) + (1 << 62)
+    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNull() | shared("doc_id"), by_text).otherwise(F.col("doc_id")))
+    copies = similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text")).where("doc_id != component_id")
+    return keyed.join(copies.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
