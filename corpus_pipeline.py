@@ -13,7 +13,7 @@ from quantfold.llm.exact import exact_groups
 from quantfold.llm.leaks import benchmark_leaks
 from quantfold.llm.packing import default_vocabulary, packed_sequences
 from quantfold.llm.similar import similar_documents
-from quantfold.llm.store import may_be_in, saved
+from quantfold.llm.store import saved
 from quantfold.llm.toxicity import labelled_texts, toxicity_scores
 
 
@@ -34,9 +34,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     No two texts are equal here. So a row whose doc_id is missing, or used by other rows
     too, goes by a hash of its text, which comes after all ids.
     """
-    shared = may_be_in(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    shared = saved(docs.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("_shared")), "shared-ids")
     by_text = F.xxhash64("text").bitwiseAND((1 << 61) - 1) + (1 << 62)
-    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNull() | shared("doc_id"), by_text).otherwise(F.col("doc_id")))
+    keyed = docs.join(shared, "doc_id", "left").withColumn("_key", F.when(F.col("doc_id").isNull() | F.col("_shared").isNotNull(), by_text).otherwise(F.col("doc_id")))
     copies = similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text")).where("doc_id != component_id")
     return keyed.join(copies.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(*docs.columns)
 
