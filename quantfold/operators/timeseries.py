@@ -234,3 +234,17 @@ def as_known(obs: DataFrame, calendar: DataFrame) -> DataFrame:
     spans = known.join(F.broadcast(last), F.col("first_date") <= F.col("last")).withColumn("last_date", F.least(F.date_sub("until", 1), "last"))
     days = spans.select("series_id", "best", F.explode(F.sequence("first_date", "last_date")).alias("trade_date"))
     return days.join(calendar, "trade_date").select("trade_date", "series_id", "best.*")
+
+
+def returns_after(closes: DataFrame, horizons: list[int], wait: int = 7) -> DataFrame:
+    """(symbol, day, return_<h>): what a symbol returned over ``h`` closes from its first close after each day.
+
+    That close comes at most ``wait`` days later. Each close serves the days since the one
+    before it, so events find theirs by equality and no range is searched.
+    """
+    order = by_symbol()
+    rows = closes.where(F.col("close").isNotNull())
+    ahead = [(F.lead("close", h).over(order) / F.col("close") - 1).alias(f"return_{h}") for h in horizons]
+    first = F.greatest(F.lag("trade_date").over(order), F.date_sub("trade_date", wait)).alias("first")
+    return (rows.select("symbol", "trade_date", first, *ahead)
+                .select("symbol", F.explode(F.sequence("first", F.date_sub("trade_date", 1))).alias("day"), *[f"return_{h}" for h in horizons]))

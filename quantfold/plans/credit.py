@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from quantfold.operators import credit as C
 from quantfold.operators import evaluate as E
+from quantfold.operators.ordering import position
 from quantfold.operators.quantiles import exact_quantiles
 from quantfold.operators.stats import describe_columns
-from quantfold.session import scratch_path
+from quantfold.session import saved, scratch_path
+from quantfold.sources.lasting import write_lasting
 from quantfold.sources.tables import SCHEMAS, read_table, require_columns, table_path
 
 CATEGORICAL = ["grade", "home_ownership", "verification_status", "purpose", "emp_length"]
@@ -224,6 +226,49 @@ def loan_decision_reasons(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumnRenamed("id", "loan_id")
 
 
+def _fold_models(seed: int):
+    """Preparation, which learns fill values and category codes, and the two models on top of it."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import GBTClassifier, LogisticRegression
+    from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+    numeric = [c for c in MODEL_FEATURES if not c.endswith("_code")]
+    cats = [c[:-5] for c in MODEL_FEATURES if c.endswith("_code")]
+    filled, codes, flags = [f"{c}_filled" for c in numeric], [f"{c}_code" for c in cats], [f"{c}_flags" for c in cats]
+    prepare = Pipeline(stages=[Imputer(strategy="median", inputCols=numeric, outputCols=filled),
+                               StringIndexer(inputCols=cats, outputCols=codes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+                               OneHotEncoder(inputCols=codes, outputCols=flags, handleInvalid="keep"),
+                               VectorAssembler(inputCols=filled + flags, outputCol="features")])
+    return prepare, {"logistic": LogisticRegression(labelCol="label", regParam=0.01),
+                     "boosted": GBTClassifier(labelCol="label", maxIter=20, maxDepth=3, seed=seed)}
+
+
+def credit_cross_validation(spark: SparkSession, root: str, folds: int = 5, seed: int = 42, report: str | None = None) -> DataFrame:
+    """Default scores of every loan from two models that never saw it, with the quality of each fold.
+
+    Loans are dealt to the folds in a random order within each label. Fill values and
+    category codes come from the other folds too; a category that these lack has a code of
+    its own. Mean and spread of each model's quality are kept as a lasting table at
+    ``report``, or at a new path.
+    """
+    from pyspark.ml.functions import vector_to_array
+    prep = _prepared(spark, root).withColumn("_h", F.xxhash64("loan_id", F.lit(seed)))
+    loans = saved(position(prep, ["_h", "loan_id"], ["label"]).withColumn("fold", (F.col("pos") % folds + 1).cast("int")), "folds")
+    prepare, models = _fold_models(seed)
+    scored = None
+    for fold in [r["fold"] for r in loans.select("fold").distinct().orderBy("fold").collect()]:
+        fitted = prepare.fit(loans.where(F.col("fold") != fold))
+        data = fitted.transform(loans).select("loan_id", "fold", "label", "features").cache()
+        for name, model in models.items():
+            held = model.fit(data.where(F.col("fold") != fold)).transform(data.where(F.col("fold") == fold))
+            part = saved(held.select(F.lit(name).alias("model"), "loan_id", "fold", "label", vector_to_array("probability")[1].alias("score")), "fold-scores")
+            scored = part if scored is None else scored.unionByName(part)
+        data.unpersist()
+    quality = saved(E.roc_auc_ks(scored, groups=["model", "fold"]).select("model", "fold", F.col("auc").alias("fold_auc")), "fold-quality")
+    spread = quality.groupBy("model").agg(F.avg("fold_auc").alias("mean_auc"), F.stddev("fold_auc").alias("std_auc"), F.min("fold_auc").alias("min_auc"), F.max("fold_auc").alias("max_auc"))
+    write_lasting(spread, report or scratch_path(spark, "fold-report"), whole=True)
+    return scored.join(F.broadcast(quality), ["model", "fold"]).select("model", "loan_id", "fold", "label", "score", "fold_auc")
+
+
 SURROGATE_FEATURES = ["int_rate_pct", "annual_inc", "dti", "loan_amnt", "revol_util_pct", "fico_range_low",
                       "term_months", "emp_years", "installment", "open_acc"]
 

@@ -5,18 +5,20 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantfold.operators import anomaly as A
 from quantfold.operators import evaluate as E
-from quantfold.operators.ordering import position
+from quantfold.operators.graph import neighbourhood_means
+from quantfold.operators.ordering import numbered, position
 from quantfold.operators.quantiles import exact_quantiles
 from quantfold.operators.retrieval import blocked_top_k
 from quantfold.operators.stats import equal_width_histogram
-from quantfold.session import scratch_path
+from quantfold.session import saved, scratch_path
+from quantfold.sources.lasting import write_lasting
 from quantfold.sources.tables import V_COLUMNS, read_table
 
 FEATURES = V_COLUMNS + ["amount"]
@@ -250,3 +252,75 @@ def fraud_model_training(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "fraud_model")
     models[best_supervised].write().overwrite().save(path)
     return board.withColumn("saved_path", F.when(F.col("model") == best_supervised, F.lit(path)))
+
+
+def cost_based_alerts(spark: SparkSession, root: str, alert_cost: float = 10.0, miss_cost: float = 500.0, path: str | None = None) -> DataFrame:
+    """Alerts on later transactions, above the score that made errors on earlier ones cheapest.
+
+    A logistic model learns from the first 70% of transactions in event order, the next 15%
+    set the threshold, and the rest show what it costs. The model, which carries the
+    threshold, and the report on the last part go to the folders ``model`` and ``report`` of
+    the new folder ``path``. Missing features take the mean of the training rows.
+    """
+    path = path or scratch_path(spark, "cost-alerts")
+    rows = numbered(unique_txns(spark, root).select("txn_id", "event_ts", "label", *FEATURES), ["event_ts", "txn_id"])
+    n = rows.count()
+    learnt, checked = 70 * n // 100, 15 * n // 100
+    part = F.when(F.col("place") <= learnt, "train").when(F.col("place") <= learnt + checked, "validation").otherwise("test")
+    rows = saved(rows.withColumn("part", part), "parts")
+    filled = [f"{c}_filled" for c in FEATURES]
+    pipe = Pipeline(stages=[Imputer(inputCols=FEATURES, outputCols=filled), VectorAssembler(inputCols=filled, outputCol="features"),
+                            LogisticRegression(labelCol="label", weightCol="weight", regParam=0.001)])
+    model = pipe.fit(with_class_weights(rows.where("part = 'train'")))
+    later = model.transform(rows.where("part != 'train'"))
+    scored = saved(later.select("txn_id", "part", "label", vector_to_array("probability")[1].alias("score")), "scores")
+    threshold = E.cheapest_threshold(scored.where("part = 'validation'"), alert_cost, miss_cost)
+    model.stages[-1].setThreshold(threshold)
+    model.save(f"{path}/model")
+    out = scored.withColumn("threshold", F.lit(threshold)).withColumn("alert", F.col("score") > threshold)
+    counts = E.confusion(out.where("part = 'test'"), pred="alert")
+    write_lasting(counts.withColumn("cost", F.col("fp") * alert_cost + F.col("fn") * miss_cost), f"{path}/report", whole=True)
+    return out.select("txn_id", "part", "label", "score", "threshold", "alert")
+
+
+def graph_fraud_model(spark: SparkSession, root: str, k: int = 4, path: str | None = None) -> DataFrame:
+    """Fraud scores from each transaction together with the transactions most like it.
+
+    Within the training and the test part, every row is linked to its ``k`` nearest others,
+    both ways. A logistic model sees a row's own standardised features, their means over its
+    links, and the means of those means, so it learns how much each distance counts. The model
+    and its report on the test part go to the folders ``model`` and ``report`` of the new
+    folder ``path``.
+    """
+    path = path or scratch_path(spark, "graph-fraud")
+    scaled = [F.col(f"{c}_z").alias(c) for c in FEATURES]
+    rows = split_scaled(spark, root).select("txn_id", "label", "split", F.array(*V_COLUMNS).alias("vec"), F.array(*scaled).alias("own"))
+    rows = saved(rows, "graph-rows")
+    near = None
+    for part in ("train", "test"):
+        vectors = rows.where(F.col("split") == part)
+        found = blocked_top_k(vectors.select(F.col("txn_id").alias("qid"), "vec"), vectors.select(F.col("txn_id").alias("iid"), "vec"), k, "euclidean", exclude_self=True)
+        near = found if near is None else near.unionByName(found)
+    near = saved(near, "neighbours")
+    links = near.select(F.col("qid").alias("src"), F.col("iid").alias("dst"))
+    links = links.union(links.select("dst", "src")).distinct()
+    once = neighbourhood_means(rows.select(F.col("txn_id").alias("node"), F.col("own").alias("value")), links)
+    twice = neighbourhood_means(saved(once, "first-hop"), links)
+    seen = rows.drop("vec").join(once.toDF("txn_id", "once"), "txn_id", "left").join(twice.toDF("txn_id", "twice"), "txn_id", "left")
+    nothing = F.array_repeat(F.lit(0.0), len(FEATURES))
+    features = array_to_vector(F.concat("own", F.coalesce("once", nothing), F.coalesce("twice", nothing)))
+    seen = saved(seen.select("txn_id", "label", "split", features.alias("features")), "graph-features")
+    train = seen.where("split = 'train'")
+    frauds, normal = train.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    weighted = train.withColumn("weight", F.when(F.col("label") == 1, normal / max(frauds, 1)).otherwise(1.0))
+    model = LogisticRegression(labelCol="label", weightCol="weight", regParam=0.001).fit(weighted)
+    model.save(f"{path}/model")
+    lists = near.groupBy("qid").agg(F.sort_array(F.collect_list(F.struct("rank", "iid"))).alias("near")).select(F.col("qid").alias("txn_id"), F.col("near.iid").alias("neighbours"))
+    out = model.transform(seen).withColumn("score", vector_to_array("probability")[1]).join(lists, "txn_id", "left")
+    out = saved(out.select("txn_id", "split", "label", F.coalesce("neighbours", F.array().cast("array<long>")).alias("neighbours"), "score", (F.col("score") > 0.5).alias("alert")), "graph-scores")
+    test = out.where("split = 'test'")
+    precision = E.average_precision(test).first()
+    costs = [(F.col("fp") * alert + F.col("fn") * miss).alias(f"cost_{name}") for name, alert, miss in COSTS]
+    report = E.confusion(test, pred="alert").select("*", *costs, F.lit(precision and precision["ap"]).cast("double").alias("average_precision"))
+    write_lasting(report, f"{path}/report", whole=True)
+    return out

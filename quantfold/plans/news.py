@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantfold.functions.text import capital_runs, cited_sources, tokenize
+from quantfold.operators import bars as B
 from quantfold.operators import documents as D
 from quantfold.operators import retrieval as RT
 from quantfold.operators import routing
 from quantfold.operators.selection import select_under_quotas
 from quantfold.sources.lasting import read_lasting, write_lasting
 from quantfold.sources.tables import read_table
-from quantfold.operators.timeseries import as_known
+from quantfold.operators.timeseries import as_known, returns_after
 from quantfold.session import scratch_path
 
 
@@ -462,3 +463,17 @@ def ticker_signals(spark: SparkSession, root: str) -> DataFrame:
             .when(F.col("word") == "medium", 0.6).otherwise(0.3))
     return out.select("symbol", "answer_id", F.coalesce("signal", F.lit("neutral")).alias("signal"),
                       sure.alias("confidence"), F.coalesce("news_count", F.lit(0)).cast("long").alias("news_count"))
+
+
+def news_sentiment_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Mean return over the next day and week after news of each tone, per symbol and for all ('*')."""
+    articles = read_table(spark, root, "articles")
+    tone = F.lower(F.trim("sentiment_final"))
+    tones = articles.groupBy("article_id").agg(F.coalesce(F.min(F.when(tone != "", tone)), F.lit("none")).alias("sentiment"))
+    news = D.news_documents(articles).where("published_at IS NOT NULL").select("article_id", F.col("ticker").alias("symbol"), F.to_date("published_at").alias("day"))
+    closes = B.finite_closes(B.daily_closes(read_table(spark, root, "price_bars")))
+    found = news.join(tones, "article_id").join(returns_after(closes, [1, 5]), ["symbol", "day"])
+    sums = found.groupBy("symbol", "sentiment").agg(F.count(F.lit(1)).alias("n_news"), *[f(f"return_{h}").alias(f"{n}_{h}") for h in (1, 5) for n, f in (("sum", F.sum), ("n", F.count))])
+    both = sums.withColumn("symbol", F.explode(F.array("symbol", F.lit("*"))))
+    means = [F.try_divide(F.sum(f"sum_{h}"), F.sum(f"n_{h}")).alias(f"mean_return_{h}") for h in (1, 5)]
+    return both.groupBy("symbol", "sentiment").agg(F.sum("n_news").alias("n_news"), *means)
