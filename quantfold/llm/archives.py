@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quantfold.llm.store import saved
+from quantfold.operators.bars import spread
 from quantfold.session import scratch_path
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.txt"
@@ -166,7 +167,7 @@ def read_archives(archives: DataFrame, folder: str, part: int = 16 << 20) -> Dat
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _KINDS)], names=[f.split()[0] for f in _RECORD.split(", ")])
 
     found = archives.mapInArrow(ranges, "archive string, start long, lengths array<long>")
-    return found.repartition("archive", "start").mapInArrow(records, _RECORD)
+    return spread(found, "archive", "start").mapInArrow(records, _RECORD)
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:
