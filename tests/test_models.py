@@ -204,6 +204,24 @@ def test_latent_embedding_matches_numpy_pca_on_training_dates(spark):
         assert np.allclose(mine[:, j], sign * want[:, j], atol=1e-8)
 
 
+def test_latent_embedding_takes_far_more_features_than_dates(spark):
+    import datetime as dt
+    from quantfold.plans.regimes import latent_embedding
+    n, first = 70000, dt.date(2020, 1, 1)
+    place = np.arange(n)[:, None] * 7 + np.arange(6) ** 3 * 11
+    cells = spark.range(n).select("id", F.explode(F.sequence(F.lit(0), F.lit(5))).alias("d"))
+    panel = cells.select(F.date_add(F.lit(first), F.col("d")).alias("trade_date"), F.col("id").cast("string").alias("feature"),
+                         ((F.col("id") * 7 + F.col("d") * F.col("d") * F.col("d") * 11) % 101).cast("double").alias("value"))
+    days = [first + dt.timedelta(days=i) for i in range(6)]
+    split = spark.createDataFrame([(d, "train" if i < 4 else "test") for i, d in enumerate(days)], "trade_date date, split string")
+    got = {r["trade_date"]: r["latent"] for r in latent_embedding(panel, split, dim=2).collect()}
+    x = (place % 101).T.astype(float)
+    z = (x - x[:4].mean(axis=0)) / x[:4].std(axis=0, ddof=1)
+    want = z @ np.linalg.svd(z[:4], full_matrices=False)[2][:2].T
+    mine = np.array([got[d] for d in days])
+    assert np.allclose(mine, want * np.sign(mine[0] * want[0]), rtol=1e-6, atol=1e-6)
+
+
 def test_regime_quality_flags_short_episodes_and_rare_states(spark):
     import datetime as dt
     from quantfold.plans.regimes import regime_quality
