@@ -269,3 +269,21 @@ def test_strategy_report_averages_per_question_figures(spark):
     assert got["a"]["mean_hits"] == pytest.approx(1.5)
     assert got["a"]["mean_top_score"] == pytest.approx(4.0)
     assert got["b"]["mean_hits"] == 2 and got["b"]["mean_score"] == 2.0
+
+
+def test_feature_panel_stores_no_history_of_pairs(spark):
+    from datetime import date, timedelta
+    from pathlib import Path
+
+    from quantfold.plans.regimes import feature_panel
+    rng = np.random.default_rng(4)
+    days = [date(2022, 1, 3) + timedelta(days=d) for d in range(400)]
+    rows = [(s, d, float(p)) for s in ("MKTX", "AA", "BB", "CC") for d, p in zip(days, 50 * np.exp(np.cumsum(rng.normal(0, 0.01, 400))))]
+    store = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(store.glob("features-*"))
+    panel = feature_panel(spark.createDataFrame(rows, "symbol string, trade_date date, close double")).toPandas()
+    pairs = panel["feature"].str.startswith("corr_")
+    assert panel[pairs]["feature"].nunique() == 6 and panel.groupby("trade_date")["feature"].nunique().nunique() == 1
+    (kept,) = set(store.glob("features-*")) - before
+    kept = spark.read.parquet(str(kept))
+    assert kept.count() > 40 and not kept.where(F.startswith("feature", F.lit("corr_"))).count()
