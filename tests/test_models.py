@@ -287,3 +287,15 @@ def test_feature_panel_stores_no_history_of_pairs(spark):
     (kept,) = set(store.glob("features-*")) - before
     kept = spark.read.parquet(str(kept))
     assert kept.count() > 40 and not kept.where(F.startswith("feature", F.lit("corr_"))).count()
+
+
+def test_leading_axes_from_products_with_a_few_columns():
+    from quantfold.plans.regimes import leading_axes
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 300)) * 0.97 ** np.arange(300)
+    matrix, widths = x.T @ x, []
+    sizes, axes = leading_axes(lambda block: widths.append(block.shape[1]) or matrix @ block, 300, 8)
+    want, vectors = np.linalg.eigh(matrix)
+    np.testing.assert_allclose(sizes, want[::-1][:8], rtol=1e-10)
+    np.testing.assert_allclose(np.abs(np.sum(axes * vectors[:, ::-1][:, :8], axis=0)), 1, atol=1e-10)
+    assert max(widths) <= 32
